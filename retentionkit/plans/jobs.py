@@ -9,6 +9,8 @@ the session's work folder (see :func:`retentionkit.spark.work_dir`).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,11 @@ from retentionkit.operators import progression as pr
 from retentionkit.operators import reshape as rs
 from retentionkit.operators import sessions as se
 from retentionkit.plans import analyses as an
+from retentionkit.plans import catalog
 from retentionkit.plans import reports as rp
-from retentionkit.sources.tables import load_game_tables, scan_table
+from retentionkit.sources import loaders, upsert
+from retentionkit.sources.tables import load_game_tables, scan_table, table_path
+from retentionkit.spark import job_dir, source_key
 
 
 def _run(fn, spark: SparkSession, tables_dir: str, cfg=DEFAULT) -> DataFrame:
@@ -248,3 +253,39 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_daily_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.approx_daily_active_accounts(scan_table(spark, tables_dir, "fact_user_sessions"))
+
+
+# Jobs that write tables under the session's work folder.
+
+
+def _out(spark: SparkSession, job: str, tables_dir: str) -> str:
+    return os.path.join(job_dir(spark, job), source_key(tables_dir))
+
+
+def load_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = spark.read.parquet(table_path(tables_dir, "dim_accounts"))
+    return loaders.load_accounts(spark, raw, _out(spark, "load_accounts", tables_dir))
+
+
+def load_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = spark.read.parquet(table_path(tables_dir, "dim_users"))
+    return loaders.load_users(spark, raw, _out(spark, "load_users", tables_dir))
+
+
+def load_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = spark.read.parquet(table_path(tables_dir, "fact_user_sessions"))
+    return loaders.load_sessions(spark, raw, _out(spark, "load_sessions", tables_dir))
+
+
+def load_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = spark.read.parquet(table_path(tables_dir, "fact_stage_attempts"))
+    return loaders.load_attempts(spark, raw, _out(spark, "load_attempts", tables_dir))
+
+
+def upsert_session_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = scan_table(spark, tables_dir, "fact_user_sessions")
+    return upsert.upsert_by_ingest_date(spark, raw, _out(spark, "upsert_session_versions", tables_dir))
+
+
+def run_query_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.run_query_catalog(spark, tables_dir, _out(spark, "run_query_catalog", tables_dir), DEFAULT)

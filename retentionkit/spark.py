@@ -71,3 +71,18 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     if fresh:
         base = os.path.join(base, "run-" + uuid.uuid4().hex[:12])
     return base
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, through Hadoop's FileSystem (works for HDFS and object stores)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p))
+
+
+def source_key(path: str) -> str:
+    """A short stable name for an input folder, to keep outputs of different inputs apart."""
+    import hashlib
+
+    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
