@@ -25,6 +25,7 @@ from retentionkit.plans import reports as rp
 from retentionkit.sources import loaders, upsert
 from retentionkit.sources.tables import load_game_tables, scan_table, table_path
 from retentionkit.spark import job_dir, source_key
+from retentionkit.streaming import jobs as sj
 
 
 def _run(fn, spark: SparkSession, tables_dir: str, cfg=DEFAULT) -> DataFrame:
@@ -289,3 +290,46 @@ def upsert_session_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_query_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.run_query_catalog(spark, tables_dir, _out(spark, "run_query_catalog", tables_dir), DEFAULT)
+
+
+# Streaming jobs, reading the raw table files as their source.
+
+
+def _stream_root(spark: SparkSession, job: str, tables_dir: str) -> str:
+    return _out(spark, job, tables_dir)
+
+
+def sessions_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = table_path(tables_dir, "fact_user_sessions")
+    return sj.sessions_stream_ingest(spark, src, _stream_root(spark, "sessions_stream_ingest", tables_dir))
+
+
+def attempts_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = table_path(tables_dir, "fact_stage_attempts")
+    return sj.attempts_stream_ingest(spark, src, _stream_root(spark, "attempts_stream_ingest", tables_dir))
+
+
+def stream_level_win_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = table_path(tables_dir, "fact_stage_attempts")
+    return sj.stream_level_win_counts(spark, src, _stream_root(spark, "stream_level_win_counts", tables_dir))
+
+
+def stream_last_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = table_path(tables_dir, "fact_user_sessions")
+    return sj.stream_last_activity(spark, src, _stream_root(spark, "stream_last_activity", tables_dir))
+
+
+def stream_daily_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = table_path(tables_dir, "fact_user_sessions")
+    return sj.stream_daily_active_accounts(spark, src, _stream_root(spark, "stream_daily_active_accounts", tables_dir))
+
+
+def stream_hourly_crash_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = table_path(tables_dir, "fact_user_sessions")
+    users = scan_table(spark, tables_dir, "dim_users")
+    return sj.stream_hourly_crash_rate(spark, src, users, _stream_root(spark, "stream_hourly_crash_rate", tables_dir))
+
+
+def stream_session_stitching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = table_path(tables_dir, "fact_user_sessions")
+    return sj.stream_session_stitching(spark, src, _stream_root(spark, "stream_session_stitching", tables_dir))
