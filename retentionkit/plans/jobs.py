@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentionkit.config import DEFAULT
+from retentionkit.models import churn as ch
+from retentionkit.models import ratings as ra
+from retentionkit.models import win_probability as wp
 from retentionkit.operators import cohorts as co
 from retentionkit.operators import progression as pr
 from retentionkit.operators import reshape as rs
@@ -256,6 +259,27 @@ def approx_daily_active_accounts(spark: SparkSession, tables_dir: str) -> DataFr
     return rp.approx_daily_active_accounts(scan_table(spark, tables_dir, "fact_user_sessions"))
 
 
+# Models fitted on the tables.
+
+
+def level_difficulty_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ra.level_difficulty_rating(_tables(spark, tables_dir).attempts, DEFAULT)
+
+
+def account_skill_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ra.account_skill_rating(_tables(spark, tables_dir).attempts, DEFAULT)
+
+
+def level_win_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return wp.level_win_probability_model(t.attempts, t.accounts, DEFAULT)
+
+
+churn_risk_model = _report(ch.churn_risk_model)
+churn_model_coefficients = _report(ch.churn_model_coefficients)
+churn_risk_scores = _report(ch.churn_risk_scores)
+
+
 # Jobs that write tables under the session's work folder.
 
 

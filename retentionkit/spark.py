@@ -25,6 +25,7 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
@@ -67,6 +68,16 @@ def work_dir(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` usable: set the context's folder from the work folder if unset."""
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if jdir.isDefined():
+        return jdir.get()
+    root = work_dir(spark)
+    spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     """Folder for one job's outputs under the work folder (a new run folder when ``fresh``)."""
     base = os.path.join(work_dir(spark), "retentionkit", job)
