@@ -63,10 +63,11 @@ DEFAULT_RATING = RatingSettings()
 
 @dataclass(frozen=True)
 class RatingFit:
-    """Fitted scores: one row per level and one per account, and the steps taken."""
+    """Fitted scores: one row per level and one per account, the checkpointed cells, and the steps taken."""
 
     levels: DataFrame
     accounts: DataFrame
+    cells: DataFrame
     iterations: int
 
 
@@ -182,7 +183,7 @@ def fit_ratings(cells: DataFrame, rs: RatingSettings = DEFAULT_RATING, run_dir:
     accounts_out = skills.select(
         "account_id", "skill", (F.lit(1.0) / F.sqrt(F.col("s_hess") + F.lit(rs.skill_l2))).alias("skill_se")
     )
-    return RatingFit(levels=levels_out, accounts=accounts_out, iterations=done)
+    return RatingFit(levels=levels_out, accounts=accounts_out, cells=cells, iterations=done)
 
 
 def _best_shift(s_sum: float, s_n: int, d_sum: float, d_n: int, rs: RatingSettings) -> float:
@@ -206,9 +207,8 @@ def rate_levels_and_accounts(
 ) -> tuple[RatingFit, DataFrame]:
     """Fit ratings from curated attempts; also returns the (checkpointed) cells."""
     partitions = int(attempts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ensure_checkpoint_dir(attempts.sparkSession)
-    cells = outcome_cells(attempt_outcomes(attempts, cfg, rs), partitions).checkpoint()
-    return fit_ratings(cells, rs), cells
+    fit = fit_ratings(outcome_cells(attempt_outcomes(attempts, cfg, rs), partitions), rs)
+    return fit, fit.cells
 
 
 def level_difficulty_rating(attempts: DataFrame, cfg: Settings = DEFAULT, rs: RatingSettings = DEFAULT_RATING) -> DataFrame:
