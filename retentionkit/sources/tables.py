@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retentionkit.sources.schema import ATTEMPT_COLUMNS, RAW_SCHEMAS, SESSION_COLUMNS, check_schema
@@ -30,22 +30,27 @@ def scan_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 def latest_session_versions(raw_sessions: DataFrame) -> DataFrame:
     """One row per ``session_id``: the delivered version with the greatest ``ingested_at``.
 
-    Written as one aggregate (``max`` of a struct led by ``ingested_at``), so
-    copies and versions collapse in the map-side partial aggregate before the
-    shuffle; a session delivered many times never concentrates in one task.
-    Rows equal in ``(session_id, ingested_at)`` are identical, so ties are
-    harmless.
+    Written as a first row per ``session_id`` by ``ingested_at`` descending.
+    Spark plans the ``rn = 1`` filter as a per-group top-1 before the shuffle
+    as well as after it, so copies and older versions drop out map-side, and
+    Catalyst prunes columns through the window: a consumer that needs only
+    the account and start reads only those columns and the two keys.  Rows
+    equal in ``(session_id, ingested_at)`` are identical, so ties are harmless.
     """
-    rest = [c for c in SESSION_COLUMNS if c not in ("session_id", "ingested_at")]
-    latest = raw_sessions.groupBy("session_id").agg(
-        F.max(F.struct(F.col("ingested_at"), *[F.col(c) for c in rest])).alias("v")
-    )
-    return latest.select("session_id", *[F.col("v." + c).alias(c) for c in rest], F.col("v.ingested_at").alias("ingested_at"))
+    w = Window.partitionBy("session_id").orderBy(F.col("ingested_at").desc())
+    ranked = raw_sessions.select(*SESSION_COLUMNS).withColumn("__version_rank", F.row_number().over(w))
+    return ranked.where(F.col("__version_rank") == 1).drop("__version_rank")
 
 
 def distinct_attempts(raw_attempts: DataFrame) -> DataFrame:
-    """One row per ``attempt_id``; repeated deliveries are identical copies."""
-    return raw_attempts.dropDuplicates(["attempt_id"]).select(*ATTEMPT_COLUMNS)
+    """One row per ``attempt_id``; repeated deliveries are identical copies.
+
+    Because copies are identical, a distinct over all columns keeps exactly
+    one row per attempt.  It runs as a hash aggregate, combined map-side,
+    where a distinct on the key alone would sort every row to pick a first
+    value per attempt.
+    """
+    return raw_attempts.select(*ATTEMPT_COLUMNS).distinct()
 
 
 @dataclass(frozen=True)
