@@ -23,6 +23,7 @@ from retentionkit.operators import progression as pr
 from retentionkit.operators import reshape as rs
 from retentionkit.operators import sessions as se
 from retentionkit.plans import analyses as an
+from retentionkit.plans import blocks as bl
 from retentionkit.plans import catalog
 from retentionkit.plans import reports as rp
 from retentionkit.sources import loaders, upsert
@@ -259,6 +260,64 @@ def approx_daily_active_accounts(spark: SparkSession, tables_dir: str) -> DataFr
     return rp.approx_daily_active_accounts(scan_table(spark, tables_dir, "fact_user_sessions"))
 
 
+# One query per relational building block.
+
+
+def scan_checked_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The account table as stored, read through the schema check."""
+    return scan_table(spark, tables_dir, "dim_accounts")
+
+
+def export_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write two analyses to a fresh folder and count the rows read back from the files."""
+    t = _tables(spark, tables_dir)
+    results = {"cohort_retention": an.cohort_retention(t, DEFAULT), "retention_by_payer": an.retention_by_payer(t, DEFAULT)}
+    folder = job_dir(spark, "export_results", fresh=True)
+    return bl.exported_row_counts(bl.export_results(spark, results, folder))
+
+
+project_alias = _report(bl.project_alias)
+filter_time_range = _report(bl.filter_time_range)
+filter_mature_cohorts = _report(bl.filter_mature_cohorts)
+filter_equality = _report(bl.filter_equality)
+filter_negated_conjunction = _report(bl.filter_negated_conjunction)
+predicate_between = _report(bl.predicate_between)
+join_inner = _report(bl.join_inner)
+join_left = _report(bl.join_left)
+join_using = _report(bl.join_using)
+join_composite_key = _report(bl.join_composite_key)
+join_date_bounded = _report(bl.join_date_bounded)
+agg_count = _report(bl.agg_count)
+agg_count_distinct = _report(bl.agg_count_distinct)
+agg_conditional_distinct = _report(bl.agg_conditional_distinct)
+agg_conditional_count = _report(bl.agg_conditional_count)
+agg_sum = _report(bl.agg_sum)
+agg_avg = _report(bl.agg_avg)
+agg_max = _report(bl.agg_max)
+agg_conditional_rate = _report(bl.agg_conditional_rate)
+agg_two_level = _report(bl.agg_two_level)
+window_first_row = _report(bl.window_first_row)
+window_last_row = _report(bl.window_last_row)
+window_lag = _report(bl.window_lag)
+window_lead = _report(bl.window_lead)
+window_share_of_group = _report(bl.window_share_of_group)
+sort_ascending = _report(bl.sort_ascending)
+sort_descending = _report(bl.sort_descending)
+pivot_attempt_bins = _report(bl.pivot_attempt_bins)
+cast_to_date = _report(bl.cast_to_date)
+date_diff_days = _report(bl.date_diff_days)
+date_shift = _report(bl.date_shift)
+epoch_gap_seconds = _report(bl.epoch_gap_seconds)
+case_when = _report(bl.case_when)
+null_handling = _report(bl.null_handling)
+safe_divide = _report(bl.safe_divide_rate)
+bool_to_int = _report(bl.bool_to_int)
+arithmetic = _report(bl.arithmetic)
+round_metric = _report(bl.round_metric)
+cast_for_report = _report(bl.cast_for_report)
+format_metric_label = _report(bl.format_metric_label)
+
+
 # Models fitted on the tables.
 
 
