@@ -22,7 +22,7 @@ from retentionkit.config import DEFAULT, Settings
 from retentionkit.plans import analyses as an
 from retentionkit.sources import loaders
 from retentionkit.sources.schema import ATTEMPT_COLUMNS, SESSION_COLUMNS
-from retentionkit.sources.tables import GameTables, scan_table
+from retentionkit.sources.tables import GameTables, distinct_attempts, latest_session_versions, scan_table
 from retentionkit.spark import path_exists
 
 DEFAULT_CATALOG: list[tuple[str, str]] = [
@@ -44,13 +44,27 @@ def _complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
-def curate(spark: SparkSession, tables_dir: str, out_dir: str) -> GameTables:
-    """Write (or reuse) curated sessions and attempts under ``out_dir`` and bundle the tables."""
+def curate(spark: SparkSession, tables_dir: str, out_dir: str, by_date: bool = True) -> GameTables:
+    """Write (or reuse) curated sessions and attempts under ``out_dir`` and bundle the tables.
+
+    ``by_date`` writes the loaders' layout (partitioned by date, sorted by
+    time, for date-pruned reads); otherwise the curated rows are written as
+    they come out of the de-duplication, which is cheapest to write and to
+    scan whole.
+    """
     cur = os.path.join(out_dir, "_curated")
+    raw_sessions = scan_table(spark, tables_dir, "fact_user_sessions")
+    raw_attempts = scan_table(spark, tables_dir, "fact_stage_attempts")
     if not _complete(spark, os.path.join(cur, "sessions")):
-        loaders.load_sessions(spark, scan_table(spark, tables_dir, "fact_user_sessions"), cur)
+        if by_date:
+            loaders.load_sessions(spark, raw_sessions, cur)
+        else:
+            latest_session_versions(raw_sessions).write.mode("overwrite").parquet(os.path.join(cur, "sessions"))
     if not _complete(spark, os.path.join(cur, "attempts")):
-        loaders.load_attempts(spark, scan_table(spark, tables_dir, "fact_stage_attempts"), cur)
+        if by_date:
+            loaders.load_attempts(spark, raw_attempts, cur)
+        else:
+            distinct_attempts(raw_attempts).write.mode("overwrite").parquet(os.path.join(cur, "attempts"))
     return GameTables(
         accounts=scan_table(spark, tables_dir, "dim_accounts"),
         users=scan_table(spark, tables_dir, "dim_users"),

@@ -27,13 +27,27 @@ from retentionkit.plans import blocks as bl
 from retentionkit.plans import catalog
 from retentionkit.plans import reports as rp
 from retentionkit.sources import loaders, upsert
-from retentionkit.sources.tables import load_game_tables, scan_table, table_path
-from retentionkit.spark import job_dir, source_key
+from retentionkit.sources.tables import scan_table, table_path
+from retentionkit.spark import input_fingerprint, job_dir, source_key
 from retentionkit.streaming import jobs as sj
 
 
+def _tables(spark: SparkSession, tables_dir: str):
+    """The four tables, with the fact tables curated once per input version and read from Parquet.
+
+    The newest session versions and the distinct attempts are written under
+    the session's work folder, keyed by the input folder and a fingerprint
+    of its fact files, and reused by every later job on the same input.  A
+    query that uses the sessions in several branches then scans compact
+    Parquet in each, instead of repeating the de-duplication shuffle.
+    """
+    facts = [table_path(tables_dir, "fact_user_sessions"), table_path(tables_dir, "fact_stage_attempts")]
+    root = os.path.join(job_dir(spark, "curated"), source_key(tables_dir) + "-" + input_fingerprint(spark, facts))
+    return catalog.curate(spark, tables_dir, root, by_date=False)
+
+
 def _run(fn, spark: SparkSession, tables_dir: str, cfg=DEFAULT) -> DataFrame:
-    return fn(load_game_tables(spark, tables_dir), cfg)
+    return fn(_tables(spark, tables_dir), cfg)
 
 
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,10 +109,6 @@ def engagement_by_outcome_stitched(spark: SparkSession, tables_dir: str) -> Data
 # Building blocks of the analyses, each runnable on its own.
 
 
-def _tables(spark: SparkSession, tables_dir: str):
-    return load_game_tables(spark, tables_dir)
-
-
 def _churners(t, cfg=DEFAULT):
     return co.churned_accounts(co.launch_cohorts(t.accounts, cfg), co.last_activity(t.sessions), cfg)
 

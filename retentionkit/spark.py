@@ -102,6 +102,33 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short hash of every file under ``paths``: name, size and modification time.
+
+    Listed through Hadoop's FileSystem on the driver (metadata only), so a
+    table that is rewritten or appended to gets a new fingerprint.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha1()
+    for path in sorted(paths):
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            digest.update(("missing:" + path).encode())
+            continue
+        files = fs.listFiles(p, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for e in sorted(entries):
+            digest.update(e.encode())
+    return digest.hexdigest()[:12]
+
+
 def source_key(path: str) -> str:
     """A short stable name for an input folder, to keep outputs of different inputs apart."""
     import hashlib

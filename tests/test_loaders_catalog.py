@@ -90,3 +90,30 @@ def test_catalog_writes_resumes_and_keeps_the_later_key(spark, tmp_path, data_ro
     assert again == counts
     assert os.path.exists(os.path.join(out, "query_q1", "_SUCCESS"))
     assert os.path.getmtime(os.path.join(out, "query_q2", "_SUCCESS")) == before
+
+
+def test_jobs_recurate_when_the_input_changes(spark, data_root):
+    import shutil
+    import tempfile
+    from datetime import datetime
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    from retentionkit.plans import jobs
+
+    folder = tempfile.mkdtemp(prefix="changing-input-")
+    src = os.path.join(data_root, "sf0.001")
+    for name in ("dim_accounts", "dim_users", "fact_user_sessions", "fact_stage_attempts"):
+        shutil.copy(os.path.join(src, name + ".parquet"), folder)
+    before = {r.account_id: r.last_active_day for r in jobs.last_activity(spark, folder).collect()}
+    # The same folder rewritten with only the sessions that started before 5 March.
+    sessions = pq.read_table(os.path.join(folder, "fact_user_sessions.parquet"))
+    kept = sessions.filter(pc.less(sessions["session_start_ts"], pc.scalar(datetime(2026, 3, 5))))
+    pq.write_table(kept, os.path.join(folder, "fact_user_sessions.parquet"))
+    after = {r.account_id: r.last_active_day for r in jobs.last_activity(spark, folder).collect()}
+    want = {}
+    for acc, ts in zip(kept["account_id"].to_pylist(), kept["session_start_ts"].to_pylist()):
+        want[acc] = max(want.get(acc, ts.date()), ts.date())
+    assert after == want
+    assert after != before
