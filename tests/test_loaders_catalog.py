@@ -97,6 +97,7 @@ def test_jobs_recurate_when_the_input_changes(spark, data_root):
     import tempfile
     from datetime import datetime
 
+    import pyarrow as pa
     import pyarrow.compute as pc
     import pyarrow.parquet as pq
 
@@ -109,7 +110,7 @@ def test_jobs_recurate_when_the_input_changes(spark, data_root):
     before = {r.account_id: r.last_active_day for r in jobs.last_activity(spark, folder).collect()}
     # The same folder rewritten with only the sessions that started before 5 March.
     sessions = pq.read_table(os.path.join(folder, "fact_user_sessions.parquet"))
-    kept = sessions.filter(pc.less(sessions["session_start_ts"], pc.scalar(datetime(2026, 3, 5))))
+    kept = sessions.filter(pc.less(sessions["session_start_ts"], pa.scalar(datetime(2026, 3, 5), sessions.schema.field("session_start_ts").type)))
     pq.write_table(kept, os.path.join(folder, "fact_user_sessions.parquet"))
     after = {r.account_id: r.last_active_day for r in jobs.last_activity(spark, folder).collect()}
     want = {}
