@@ -1,4 +1,4 @@
-"""Session fragments: the reference cleaning rule, its duration adjustment, and stitching.
+"""Session fragments: the default cleaning rule, its duration adjustment, and stitching.
 
 The client cuts a session at midnight: the fragment before midnight ends with
 ``DAY_CHANGE`` and a continuation fragment starts a few seconds later.  Three
@@ -64,7 +64,7 @@ def _kept_by_reference_rule(cfg: Settings):
 
 
 def clean_sessions(sessions: DataFrame, cfg: Settings = DEFAULT, keep_columns=None) -> DataFrame:
-    """Sessions that survive the reference cleaning rule, columns unchanged.
+    """Sessions that survive the default cleaning rule, columns unchanged.
 
     ``sessions`` may carry extra columns (for example a joined device tier);
     ``keep_columns`` selects the output (default: the eight session columns).
@@ -75,7 +75,7 @@ def clean_sessions(sessions: DataFrame, cfg: Settings = DEFAULT, keep_columns=No
 
 
 def adjust_session_duration(sessions: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
-    """Cleaned sessions plus ``adj_duration_sec`` (the reference duration merge).
+    """Cleaned sessions plus ``adj_duration_sec`` (the default duration merge).
 
     ``next_raw`` is the following fragment before cleaning; ``next_kept`` the
     following fragment after cleaning.  A ``DAY_CHANGE`` survivor whose

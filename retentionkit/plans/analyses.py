@@ -72,7 +72,7 @@ def crash_rate_by_cohort_tier(t: GameTables, cfg: Settings = DEFAULT) -> DataFra
     """Crash diagnostics per cohort and device tier over cleaned session rows (all cohorts).
 
     Sessions join users *before* cleaning, so a fragment with an unknown user
-    also changes its neighbours' predecessors, as in the reference rule.
+    also changes its neighbours' predecessors, as the default rule defines it.
     """
     if cfg.session_mode == "stitched":
         return crash_rate_by_cohort_tier_stitched(t, cfg)
@@ -93,7 +93,7 @@ def retention_by_campaign(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
 
     Day-N needs ``N`` days of data: an account whose first login is fewer
     than N days before ``as_of`` leaves the day-N denominator (day 1 is not
-    guarded, as in the reference).
+    guarded).
     """
     cohorts = co.launch_cohorts(t.accounts, cfg)
     life = co.account_lifespan(cohorts, co.last_activity(t.sessions), cfg)
@@ -276,7 +276,7 @@ def _engagement(daily: DataFrame, outcomes: DataFrame) -> DataFrame:
 def engagement_by_outcome(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     """Daily engagement (D0..D6) of free players later retained against those who churned.
 
-    Uses the reference cleaning rule and its duration merge.  Players whose
+    Uses the default cleaning rule and its duration merge.  Players whose
     paying flag is unknown are left out.
     """
     if cfg.session_mode == "stitched":
