@@ -342,10 +342,28 @@ def arithmetic(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     return per.select("account_id", "fragments", minutes.alias("minutes"), (minutes / F.col("fragments")).alias("minutes_per_fragment"))
 
 
+def _per_tier_crashes(t: GameTables) -> DataFrame:
+    """Per device tier: fragments, fragments with a known crash count, crashes and fragments with a crash.
+
+    Fragments are first reduced to one row per user (combined map-side), so
+    the join with the user table meets one row per device however many
+    sessions it played.
+    """
+    per_user = t.sessions.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("crash_count").alias("n_known"),
+        F.sum("crash_count").alias("crashes"),
+        F.count_if(F.col("crash_count") > 0).alias("n_crashed"),
+    )
+    return per_user.join(t.users.select("user_id", "device_tier"), "user_id").groupBy("device_tier").agg(
+        F.sum("n").alias("n"), F.sum("n_known").alias("n_known"), F.sum("crashes").alias("crashes"), F.sum("n_crashed").alias("n_crashed")
+    )
+
+
 def round_metric(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     """Per device tier: mean crashes per fragment rounded to 1, 2 and 4 digits, half away from zero."""
-    per = t.sessions.join(t.users, "user_id").groupBy("device_tier").agg(F.avg("crash_count").alias("m"))
-    return per.select("device_tier", *[round_half_away(F.col("m"), d).alias(f"avg_crash_r{d}") for d in (1, 2, 4)])
+    mean = safe_divide(F.col("crashes"), F.col("n_known"))
+    return _per_tier_crashes(t).select("device_tier", *[round_half_away(mean, d).alias(f"avg_crash_r{d}") for d in (1, 2, 4)])
 
 
 def cast_for_report(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
@@ -359,7 +377,5 @@ def cast_for_report(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
 
 def format_metric_label(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     """Per device tier: the share of fragments with a crash as a label such as ``5.3%``."""
-    per = t.sessions.join(t.users, "user_id").groupBy("device_tier").agg(
-        percent(F.count_if(F.col("crash_count") > 0), F.count(F.lit(1))).alias("pct")
-    )
-    return per.select("device_tier", format_fixed(round_half_away(F.col("pct"), 1), 1, "%").alias("crash_label"))
+    pct = percent(F.col("n_crashed"), F.col("n"))
+    return _per_tier_crashes(t).select("device_tier", format_fixed(round_half_away(pct, 1), 1, "%").alias("crash_label"))
