@@ -22,7 +22,7 @@ from retentionkit.config import DEFAULT, Settings
 from retentionkit.plans import analyses as an
 from retentionkit.sources import loaders
 from retentionkit.sources.schema import ATTEMPT_COLUMNS, SESSION_COLUMNS
-from retentionkit.sources.tables import GameTables, distinct_attempts, latest_session_versions, scan_table
+from retentionkit.sources.tables import GameTables, distinct_attempts, latest_session_versions, read_parquet, scan_table
 from retentionkit.spark import path_exists
 
 DEFAULT_CATALOG: list[tuple[str, str]] = [
@@ -53,14 +53,14 @@ def curate(spark: SparkSession, tables_dir: str, out_dir: str, by_date: bool = T
     scan whole.
     """
     cur = os.path.join(out_dir, "_curated")
-    raw_sessions = scan_table(spark, tables_dir, "fact_user_sessions")
-    raw_attempts = scan_table(spark, tables_dir, "fact_stage_attempts")
     if not _complete(spark, os.path.join(cur, "sessions")):
+        raw_sessions = scan_table(spark, tables_dir, "fact_user_sessions")
         if by_date:
             loaders.load_sessions(spark, raw_sessions, cur)
         else:
             latest_session_versions(raw_sessions).write.mode("overwrite").parquet(os.path.join(cur, "sessions"))
     if not _complete(spark, os.path.join(cur, "attempts")):
+        raw_attempts = scan_table(spark, tables_dir, "fact_stage_attempts")
         if by_date:
             loaders.load_attempts(spark, raw_attempts, cur)
         else:
@@ -68,8 +68,8 @@ def curate(spark: SparkSession, tables_dir: str, out_dir: str, by_date: bool = T
     return GameTables(
         accounts=scan_table(spark, tables_dir, "dim_accounts"),
         users=scan_table(spark, tables_dir, "dim_users"),
-        sessions=spark.read.parquet(os.path.join(cur, "sessions")).select(*SESSION_COLUMNS),
-        attempts=spark.read.parquet(os.path.join(cur, "attempts")).select(*ATTEMPT_COLUMNS),
+        sessions=read_parquet(spark, os.path.join(cur, "sessions")).select(*SESSION_COLUMNS),
+        attempts=read_parquet(spark, os.path.join(cur, "attempts")).select(*ATTEMPT_COLUMNS),
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retentionkit.sources.schema import ATTEMPT_COLUMNS, RAW_SCHEMAS, SESSION_COLUMNS, check_schema
+from retentionkit.spark import input_fingerprint
 
 
 def table_path(location: str, name: str) -> str:
@@ -19,9 +20,29 @@ def table_path(location: str, name: str) -> str:
     return file_style
 
 
+_INFERRED: dict[tuple[str, str], object] = {}
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """``spark.read.parquet(path)``, inferring the schema only for files not seen before.
+
+    Schema inference reads Parquet footers in a small Spark job.  The
+    inferred schema is kept per path and fingerprint of its files (names,
+    sizes, modification times), so a repeated read of unchanged files passes
+    the schema and starts no job, while changed files are inferred again.
+    """
+    key = (path, input_fingerprint(spark, [path]))
+    known = _INFERRED.get(key)
+    if known is not None:
+        return spark.read.schema(known).parquet(path)
+    df = spark.read.parquet(path)
+    _INFERRED[key] = df.schema
+    return df
+
+
 def scan_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read-only scan of a named Parquet table, with its schema checked when it is known."""
-    df = spark.read.parquet(table_path(location, name))
+    df = read_parquet(spark, table_path(location, name))
     if name in RAW_SCHEMAS:
         df = check_schema(df, RAW_SCHEMAS[name], name)
     return df
