@@ -33,5 +33,21 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def job_labels(spark: SparkSession, tables_dir: str, column: str, modulus: int, remainder: int) -> DataFrame:
+    """``doc_id`` and ``label`` of the labelled rows that are not held out."""
+    labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
+    return labels.where(~held_out(modulus, remainder)).select("doc_id", F.col(column).alias("label"))
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """``label`` and ``text`` of at most ``most`` labelled documents, the first by hash of their id.
+
+    The labels are cut to that number before they are joined, so what is
+    broadcast has a fixed bound.
+    """
+    chosen = labels.where("doc_id is not null and label is not null").orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id", "label").limit(most)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text").limit(most)

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentionkit.llm import exact_dedup, mixing, packing, simhash, token_files
-from retentionkit.llm.common import documents
+from retentionkit.llm import exact_dedup, mixing, packing, piece_counts, quality, simhash, token_files, toxicity
+from retentionkit.llm.common import documents, held_out, job_labels
 from retentionkit.llm.tokens import read_tokenizer
 from retentionkit.spark import job_dir
 
@@ -18,6 +18,29 @@ def word_tokenizer(folder: str | None = None) -> str:
     return read_tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, its size in longest-match pieces of the tokenizer's vocabulary."""
+    return documents(spark, tables_dir).select("doc_id", piece_counts.piece_count(F.col("text"), word_tokenizer()).alias("n_tokens"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the probability that it is good, learned from two thirds of the labels."""
+    docs = documents(spark, tables_dir)
+    score = quality.quality_score(docs, job_labels(spark, tables_dir, "quality", 3, 1))
+    return _decided(docs.select("doc_id", held_out(3, 1).alias("held_out"), score.alias("score")))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the probability that it is toxic, learned from four fifths of the labels."""
+    docs = documents(spark, tables_dir)
+    score = toxicity.toxicity_score(docs, job_labels(spark, tables_dir, "toxic", 5, 0))
+    return _decided(docs.select("doc_id", held_out(5, 0).alias("held_out"), score.alias("score")))
+
+
+def _decided(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, which of its exact copies stays."""
     return exact_dedup.mark_copies(documents(spark, tables_dir)).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")

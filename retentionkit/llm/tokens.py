@@ -20,7 +20,7 @@ LONG_WORD = 255
 PLAIN_WORD = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
@@ -45,7 +45,7 @@ class WordIds:
         self.ends_word = np.zeros(max(spec["model"]["vocab"].values()) + 1, bool)
         self.ends_word[[k for token, k in spec["model"]["vocab"].items() if token.endswith(suffix)]] = True
         self.pieces = Tokenizer.from_str(json.dumps(spec | {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "WhitespaceSplit"}}))
-        self.letters = str.maketrans({chr(b): letter for b, letter in _byte_letters().items() if b != 32})
+        self.letters = str.maketrans({chr(b): letter for b, letter in byte_letters().items() if b != 32})
         self._forget()
 
     def _forget(self) -> None:
