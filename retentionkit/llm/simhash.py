@@ -4,14 +4,15 @@ Fingerprints are sorted by their rank in the binary-reflected Gray code, so
 neighbours share many bits.  A node of the index holds the bits on which all
 fingerprints below it agree and that its parent does not hold yet.  A search
 adds up the differences on the way down and drops a whole group once they
-exceed the limit.  The top of the index decides which shards a fingerprint
-has to visit; each shard searches its own part.
+exceed the limit.
+
+Two fingerprints that differ in fewer bits than there are blocks agree on a
+whole block.  So each fingerprint goes to one shard per block, dealt by the
+value of that block, and every shard builds and searches an index of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -62,23 +63,11 @@ def gray_rank(prints: np.ndarray) -> np.ndarray:
     return rank
 
 
-def gray_rank_column(prints: Column) -> Column:
-    """:func:`gray_rank` in Spark, as a long whose signed order is the order of the ranks."""
-    for shift in (1, 2, 4, 8, 16, 32):
-        prints = prints.bitwiseXOR(F.shiftrightunsigned(prints, shift))
-    return prints.bitwiseXOR(F.lit(-(2**63)))
-
-
 class GrayIndex:
-    """Finds the entries within ``limit`` differing bits of a query.
+    """Finds the fingerprints within ``limit`` differing bits of a query; they must come in Gray order."""
 
-    An entry is a bit pattern and a mask of the bits that count; for plain
-    fingerprints the mask is full.  Entries must come in Gray order.
-    """
-
-    def __init__(self, patterns: np.ndarray, masks: np.ndarray | None = None):
-        masks = np.full(len(patterns), ALL) if masks is None else masks
-        levels = [(patterns & masks, masks)]
+    def __init__(self, prints: np.ndarray):
+        levels = [(prints, np.full(len(prints), ALL))]
         while len(levels[-1][0]) > FANOUT:
             below, known = levels[-1]
             at = np.arange(0, len(below), FANOUT)
@@ -91,7 +80,7 @@ class GrayIndex:
             self.levels.append((pattern & own, own))
 
     def search(self, queries: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (query position, entry position) within the limit."""
+        """Pairs (query position, fingerprint position) within the limit."""
         top = len(self.levels[-1][0])
         query, node = np.repeat(np.arange(len(queries)), top), np.tile(np.arange(top), len(queries))
         apart = np.zeros(len(query), np.uint8)
@@ -122,55 +111,43 @@ def local_roots(n: int, a: np.ndarray, b: np.ndarray, root: np.ndarray | None =
 
 def _search_shard(limit: int):
     def search(table: pa.Table) -> pa.Table:
-        prints = table["print"].to_numpy().view(np.uint64)
-        visits = table["visits"].to_numpy()
-        own = prints[~visits]
-        own = own[np.argsort(gray_rank(own), kind="stable")]
-        index, n = GrayIndex(own), len(own)
-        every = np.concatenate([own, np.setdiff1d(prints[visits], own)])
-        root = np.arange(len(every))
-        if n:
-            for k in range(0, len(every), QUERIES_AT_ONCE):
-                query, entry = index.search(every[k : k + QUERIES_AT_ONCE], limit)
-                root = local_roots(len(every), query + k, entry, root)
-        linked = np.flatnonzero(root != np.arange(len(every)))
-        return pa.table({"a": every[linked].view(np.int64), "b": every[root[linked]].view(np.int64)})
+        prints = np.unique(table["print"].to_numpy()).view(np.uint64)
+        prints = prints[np.argsort(gray_rank(prints))]
+        index, root = GrayIndex(prints), np.arange(len(prints))
+        for k in range(0, len(prints), QUERIES_AT_ONCE):
+            query, entry = index.search(prints[k : k + QUERIES_AT_ONCE], limit)
+            root = local_roots(len(prints), query + k, entry, root)
+        linked = np.flatnonzero(root != np.arange(len(prints)))
+        return pa.table({"a": prints[linked].view(np.int64), "b": prints[root[linked]].view(np.int64)})
 
     return search
 
 
+def blocks(bits: range | list[int], n: int) -> list[tuple[int, list[int]]]:
+    """Splits bit positions into ``n`` blocks: for each its mask as a signed long, and the positions outside it."""
+    bits = list(bits)
+    parts = [bits[k * len(bits) // n : (k + 1) * len(bits) // n] for k in range(n)]
+    return [((sum(1 << b for b in part) + 2**63) % 2**64 - 2**63, [b for b in bits if b not in part]) for part in parts]
+
+
 def link_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     """Connected groups of fingerprints, one row (``node``, ``root``) per fingerprint that is not its group's root.
 
-    ``prints`` has one column of distinct non-null longs.  They are dealt into
-    shards of about ``SHARD_ROWS`` by Gray rank.  One row per shard, the bits
-    on which its fingerprints agree, is broadcast; a fingerprint visits its own
-    shard and those later ones that these bits don't rule out.  A shard returns
-    a spanning forest of the links it finds, never all pairs of a group.
+    ``prints`` has one column of distinct non-null longs.  Where over
+    ``SHARD_ROWS`` of them agree on a block, the same rule deals them on by
+    blocks of their other bits.  A shard returns a spanning forest of the
+    links it finds, never all pairs of a group.
     """
-    spark, (name,) = prints.sparkSession, prints.columns
-    n_shards = max(1, -(-prints.count() // SHARD_ROWS))
-    ranked = prints.select(F.col(name).alias("print"), gray_rank_column(F.col(name)).alias("rank"))
-    dealt = cut(ranked.repartitionByRange(n_shards, "rank").select("print", F.spark_partition_id().alias("shard")))
-    tops = dealt.groupBy("shard").agg(F.bit_and("print").alias("both"), F.bit_or("print").alias("any")).orderBy("shard").toArrow()
-    shard, both, anyone = (tops[c].to_numpy() for c in ("shard", "both", "any"))
-    agreed = ~(both ^ anyone).view(np.uint64)
-    top = spark.sparkContext.broadcast((shard, both.view(np.uint64), agreed))
-
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards, pattern, mask = top.value
-        index = GrayIndex(pattern, mask)
-        for batch in batches:
-            values, home = batch["print"].to_numpy(), batch["shard"].to_numpy()
-            for k in range(0, len(values), QUERIES_AT_ONCE):
-                part = values[k : k + QUERIES_AT_ONCE]
-                query, entry = index.search(part.view(np.uint64), max_bits)
-                later = shards[entry] > home[k:][query]
-                yield pa.RecordBatch.from_pydict({"print": part[query[later]], "shard": shards[entry[later]], "visits": np.ones(later.sum(), bool)})
-
-    visits = dealt.mapInArrow(visit, "print long, shard int, visits boolean")
-    links = dealt.withColumn("visits", F.lit(False)).unionByName(visits).groupBy("shard").applyInArrow(_search_shard(max_bits), "a long, b long")
-    return connected_components(links)
+    (name,), n = prints.columns, max_bits + 1
+    n_shards = n * prints.count() // SHARD_ROWS + 1
+    first = blocks(range(64), n)
+    dealt = prints.select(F.col(name).alias("print"), F.explode(F.array(*(F.lit(mask) for mask, _ in first))).alias("mask"))
+    dealt = dealt.withColumn("value", F.col("print").bitwiseAND(F.col("mask")))
+    hot = dealt.groupBy("mask", "value").count().where(F.col("count") > SHARD_ROWS).select("mask", "value", F.lit(True).alias("hot"))
+    finer = F.create_map(*(x for mask, rest in first for x in (F.lit(mask), F.array(*(F.lit(mask | more) for more, _ in blocks(rest, n))))))
+    dealt = dealt.join(hot, ["mask", "value"], "left").select("print", F.explode(F.when(F.col("hot"), finer[F.col("mask")]).otherwise(F.array("mask"))).alias("mask"))
+    shard = F.pmod(F.xxhash64("mask", F.col("print").bitwiseAND(F.col("mask"))), F.lit(n_shards))
+    return connected_components(dealt.groupBy(shard.alias("shard")).applyInArrow(_search_shard(max_bits), "a long, b long"))
 
 
 def _grouped(prints: DataFrame, max_bits: int) -> DataFrame:
