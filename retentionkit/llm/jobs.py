@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentionkit.llm import exact_dedup, mixing, packing, piece_counts, quality, simhash, token_files, toxicity
+from retentionkit.llm import exact_dedup, mixing, neighbours, packing, piece_counts, quality, repeats, simhash, token_files, toxicity
 from retentionkit.llm.common import documents, held_out, job_labels
 from retentionkit.llm.tokens import read_tokenizer
 from retentionkit.spark import job_dir
@@ -67,3 +67,14 @@ def token_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = job_dir(spark, "token-files", fresh=True)
     token_files.write_token_files(documents(spark, tables_dir), path, word_tokenizer())
     return token_files.read_token_files(spark, path)
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth vector id."""
+    return neighbours.nearest_neighbours(spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet"), F.col("vec_id") % 100 == 0)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, what is left of it without the passages of 400 bytes or more that occur elsewhere."""
+    found = repeats.remove_repeats(documents(spark, tables_dir).select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
