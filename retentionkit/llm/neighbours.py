@@ -8,6 +8,9 @@ to its most probable parts, where exact distances rank the candidates.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,8 +26,8 @@ GRAPH_NEIGHBOURS = 10
 def nearest(queries: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
     """Positions of the ``k`` vectors nearest to each query, in blocks, in single precision."""
     length, found = (vectors**2).sum(1), []
-    for a in range(0, len(queries), 512):
-        apart = length - 2 * queries[a : a + 512] @ vectors.T
+    for a in range(0, len(queries), 128):
+        apart = length - 2 * queries[a : a + 128] @ vectors.T
         found.append(np.argpartition(apart, k - 1, axis=1)[:, :k] if k < len(vectors) else np.tile(np.arange(len(vectors)), (len(apart), 1)))
     return np.concatenate(found)
 
@@ -108,6 +111,16 @@ def usable(vectors: DataFrame) -> DataFrame:
     return vectors.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
 
 
+def fit_router(sample: DataFrame, n_parts: int, recall: float) -> Router:
+    """Fits a router on a bounded sample, in one task."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors = np.concatenate([as_matrix(b["embedding"]) for b in batches]).astype(np.float32)
+        yield pa.RecordBatch.from_pydict({"router": [pickle.dumps(Router(vectors, n_parts, recall))]})
+
+    return pickle.loads(sample.select("embedding").coalesce(1).mapInArrow(fit, "router binary").first().router)
+
+
 def _rank(k: int):
     def rank(table: pa.Table) -> pa.Table:
         asked, stored = table.filter(table["is_query"]), table.filter(pc.invert(table["is_query"]))
@@ -143,9 +156,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, recall
     rows = usable(vectors.withColumn("vec_id", F.col("vec_id").cast("long")))
     marked = vectors.select(F.col("vec_id"), is_query.alias("is_query")).where("is_query").select("vec_id").distinct()
     n = rows.count()
-    sample = as_matrix(rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toArrow()["embedding"]).astype(np.float32)
-    n_parts = max(1, min(64, len(sample) // 150))
-    router = Router(sample, n_parts, recall) if n_parts > 1 else None
+    n_parts = max(1, min(64, min(n, SAMPLE_ROWS) // 150))
+    router = fit_router(rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS), n_parts, recall) if n_parts > 1 else None
     shared = spark.sparkContext.broadcast(router)
     n_visits, n_cells = router.visits if router else 1, n // (n_parts * ROWS_PER_CELL) + 1
 
