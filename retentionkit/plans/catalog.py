@@ -1,16 +1,18 @@
 """The query catalogue: run the analyses by key with one settings object and write them.
 
 ``run_query_catalog`` first writes the curated session and attempt tables
-(once per output folder), so every analysis reads compact, de-duplicated
+(once per version of the input), so every analysis reads compact, de-duplicated
 Parquet instead of re-deriving current versions; that also cuts the lineage,
 so losing an executor never recomputes the raw de-duplication.  Each result
-is written to its own folder; a folder whose write completed (Spark's
-``_SUCCESS`` marker) is skipped on restart, and an interrupted one is
-rewritten.
+is written to a folder named for its key, analysis, settings and input files,
+so a changed input or setting never finds an old result.  A folder whose write
+completed (Spark's ``_SUCCESS`` marker) is skipped on restart, and an
+interrupted one is rewritten.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterable
 from functools import reduce
@@ -22,8 +24,8 @@ from retentionkit.config import DEFAULT, Settings
 from retentionkit.plans import analyses as an
 from retentionkit.sources import loaders
 from retentionkit.sources.schema import ATTEMPT_COLUMNS, SESSION_COLUMNS
-from retentionkit.sources.tables import GameTables, distinct_attempts, latest_session_versions, read_parquet, scan_table
-from retentionkit.spark import path_exists
+from retentionkit.sources.tables import GameTables, distinct_attempts, latest_session_versions, read_parquet, scan_table, table_path
+from retentionkit.spark import input_fingerprint, path_exists
 
 DEFAULT_CATALOG: list[tuple[str, str]] = [
     ("query_confirmed", "cohort_retention"),
@@ -73,6 +75,17 @@ def curate(spark: SparkSession, tables_dir: str, out_dir: str, by_date: bool = T
     )
 
 
+def result_path(spark: SparkSession, tables_dir: str, out_dir: str, key: str, analysis: str, cfg: Settings = DEFAULT) -> str:
+    """Folder of one result: it changes with the input files, the settings and the analysis."""
+    settings = hashlib.sha1(repr(cfg).encode()).hexdigest()[:12]
+    return os.path.join(out_dir, _input_version(spark, tables_dir), key, f"{analysis}-{settings}")
+
+
+def _input_version(spark: SparkSession, tables_dir: str) -> str:
+    names = ("dim_accounts", "dim_users", "fact_user_sessions", "fact_stage_attempts")
+    return "input-" + input_fingerprint(spark, [table_path(tables_dir, n) for n in names])
+
+
 def run_query_catalog(
     spark: SparkSession,
     tables_dir: str,
@@ -86,22 +99,14 @@ def run_query_catalog(
     the written results, so they describe exactly what was stored.
     """
     entries = dict(catalog)
-    tables = curate(spark, tables_dir, out_dir)
+    tables = curate(spark, tables_dir, os.path.join(out_dir, _input_version(spark, tables_dir)))
+    paths = {key: result_path(spark, tables_dir, out_dir, key, analysis, cfg) for key, analysis in entries.items()}
     cfg = an.chapter_from_bottleneck(tables, cfg)
     counts = []
     for key, analysis in entries.items():
-        path = os.path.join(out_dir, key)
+        path = paths[key]
         if not _complete(spark, path):
             an.ANALYSES[analysis](tables, cfg).write.mode("overwrite").parquet(path)
         counts.append(spark.read.parquet(path).groupBy().count().select(F.lit(key).alias("query_key"), F.col("count").alias("row_count")))
     return reduce(DataFrame.unionByName, counts)
 
-
-def export_results(results: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write each named result to its own Parquet folder; returns key -> path."""
-    paths = {}
-    for key, df in results.items():
-        path = os.path.join(out_dir, key)
-        df.write.mode("overwrite").parquet(path)
-        paths[key] = path
-    return paths

@@ -23,7 +23,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "spark.sql.shuffle.partitions": "8",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -133,4 +132,5 @@ def source_key(path: str) -> str:
     """A short stable name for an input folder, to keep outputs of different inputs apart."""
     import hashlib
 
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+    whole = path if "://" in path or path.startswith("file:") else os.path.abspath(path)
+    return hashlib.sha1(whole.encode()).hexdigest()[:12]

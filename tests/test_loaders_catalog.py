@@ -64,32 +64,60 @@ def test_session_table_never_lets_an_older_version_win(spark, tmp_path):
     assert table.is_applied("a") and table.is_applied("b")
 
 
-def test_upsert_by_ingest_date_resumes(spark, tmp_path, data_root):
-    raw = scan_table(spark, os.path.join(data_root, "sf0.001"), "fact_user_sessions")
-    root = str(tmp_path / "u")
-    first = upsert_by_ingest_date(spark, raw.where(F.col("ingested_at") < F.lit("2026-03-05").cast("timestamp_ntz")), root)
-    assert first.count() > 0
-    full = upsert_by_ingest_date(spark, raw, root)
+@pytest.mark.parametrize("repeats_earlier_rows", [True, False])
+@pytest.mark.parametrize("stop", ["2026-03-05 00:00:00", "2026-03-05 12:00:00"])
+def test_upsert_by_ingest_date_resumes(spark, tmp_path, data_root, stop, repeats_earlier_rows):
+    raw = scan_table(spark, os.path.join(data_root, "sf0.001"), "fact_user_sessions").where("ingested_at < timestamp_ntz'2026-03-07 00:00:00'")
+    root, early = str(tmp_path / "u"), F.col("ingested_at") < F.lit(stop).cast("timestamp_ntz")
+    assert upsert_by_ingest_date(spark, raw.where(early), root).count() > 0
+    full = upsert_by_ingest_date(spark, raw if repeats_earlier_rows else raw.where(~early), root)
     latest = raw.groupBy("session_id").agg(F.max("ingested_at").alias("ingested_at"))
     assert full.count() == latest.count()
     assert full.join(latest, ["session_id", "ingested_at"], "left_anti").count() == 0
 
 
 def test_catalog_writes_resumes_and_keeps_the_later_key(spark, tmp_path, data_root):
-    tables = os.path.join(data_root, "sf0.001")
-    out = str(tmp_path / "catalog")
-    entries = catalog.DEFAULT_CATALOG + [("query_confirmed", "retention_by_payer")]
-    counts = {r["query_key"]: r["row_count"] for r in catalog.run_query_catalog(spark, tables, out, catalog=entries).collect()}
+    tables, out = os.path.join(data_root, "sf0.001"), str(tmp_path / "catalog")
+    entries = dict(catalog.DEFAULT_CATALOG + [("query_confirmed", "retention_by_payer")])
+
+    def folder(key):
+        return catalog.result_path(spark, tables, out, key, entries[key])
+
+    counts = {r["query_key"]: r["row_count"] for r in catalog.run_query_catalog(spark, tables, out, catalog=entries.items()).collect()}
     assert set(counts) == {k for k, _ in catalog.DEFAULT_CATALOG}
-    assert counts["query_confirmed"] == spark.read.parquet(os.path.join(out, "query_confirmed")).count()
-    assert "user_type" in spark.read.parquet(os.path.join(out, "query_confirmed")).columns
+    assert counts["query_confirmed"] == spark.read.parquet(folder("query_confirmed")).count()
+    assert "user_type" in spark.read.parquet(folder("query_confirmed")).columns
     # An interrupted write (no completion marker) is redone; completed ones are kept.
-    os.remove(os.path.join(out, "query_q1", "_SUCCESS"))
-    before = os.path.getmtime(os.path.join(out, "query_q2", "_SUCCESS"))
-    again = {r["query_key"]: r["row_count"] for r in catalog.run_query_catalog(spark, tables, out, catalog=entries).collect()}
+    os.remove(os.path.join(folder("query_q1"), "_SUCCESS"))
+    before = os.path.getmtime(os.path.join(folder("query_q2"), "_SUCCESS"))
+    again = {r["query_key"]: r["row_count"] for r in catalog.run_query_catalog(spark, tables, out, catalog=entries.items()).collect()}
     assert again == counts
-    assert os.path.exists(os.path.join(out, "query_q1", "_SUCCESS"))
-    assert os.path.getmtime(os.path.join(out, "query_q2", "_SUCCESS")) == before
+    assert os.path.exists(os.path.join(folder("query_q1"), "_SUCCESS"))
+    assert os.path.getmtime(os.path.join(folder("query_q2"), "_SUCCESS")) == before
+
+
+def test_catalog_notices_changed_input_settings_and_analysis(spark, tmp_path, data_root):
+    import shutil
+    from dataclasses import replace
+    from datetime import date
+
+    import pyarrow.parquet as pq
+
+    tables, out = tmp_path / "tables", str(tmp_path / "catalog")
+    tables.mkdir()
+    for name in ("dim_accounts", "dim_users", "fact_user_sessions", "fact_stage_attempts"):
+        shutil.copyfile(os.path.join(data_root, "sf0.001", name + ".parquet"), tables / (name + ".parquet"))
+
+    def run(analysis="cohort_retention", **settings):
+        cfg = replace(catalog.DEFAULT, **settings)
+        return catalog.run_query_catalog(spark, str(tables), out, cfg, [("key", analysis)]).collect()[0].row_count
+
+    first = run()
+    assert run(as_of=date(2026, 3, 9)) < first
+    assert run("retention_by_payer") == 2
+    accounts = pq.read_table(tables / "dim_accounts.parquet")
+    pq.write_table(accounts.slice(0, 3), tables / "dim_accounts.parquet")
+    assert run() <= 3 < first
 
 
 def test_jobs_recurate_when_the_input_changes(spark, data_root):
@@ -106,7 +134,7 @@ def test_jobs_recurate_when_the_input_changes(spark, data_root):
     folder = tempfile.mkdtemp(prefix="changing-input-")
     src = os.path.join(data_root, "sf0.001")
     for name in ("dim_accounts", "dim_users", "fact_user_sessions", "fact_stage_attempts"):
-        shutil.copy(os.path.join(src, name + ".parquet"), folder)
+        shutil.copyfile(os.path.join(src, name + ".parquet"), os.path.join(folder, name + ".parquet"))
     before = {r.account_id: r.last_active_day for r in jobs.last_activity(spark, folder).collect()}
     # The same folder rewritten with only the sessions that started before 5 March.
     sessions = pq.read_table(os.path.join(folder, "fact_user_sessions.parquet"))
