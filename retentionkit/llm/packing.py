@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from retentionkit.llm.common import cut
 from retentionkit.llm.tokens import word_ids
+from retentionkit.llm.wordbytes import small_batches
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: int) -> DataFrame:
@@ -27,7 +28,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id:
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_ids(tokenizer_json)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, bounds = encoder.encode(batch["text"])
             ids = np.insert(ids, bounds[1:], end_id)
             ends = bounds[1:] + np.arange(1, len(bounds))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from retentionkit.llm.common import whole_text
 from retentionkit.llm.tokens import word_ids
+from retentionkit.llm.wordbytes import small_batches
 
 SHARD_TOKENS = 1 << 20
 HEADER = np.dtype([("tokens", "<u8"), ("planes", "<u8")])
@@ -124,7 +125,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
                 {"part": pa.array([part], pa.int32()), "shard": pa.array([shard], pa.int32()), "n_tokens": [int(n.sum())], "doc_ids": pa.array([pa.concat_arrays(names)], pa.list_(pa.int64())), "lengths": pa.array([n], pa.list_(pa.int64())), "tokens": [tokens]}
             )
 
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, bounds = encoder.encode(batch["text"])
             ids = np.insert(ids, bounds[1:], end_id)
             bounds = bounds + np.arange(len(bounds))

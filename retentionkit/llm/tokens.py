@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from retentionkit.llm.wordbytes import LOWER, pieces, runs, text_buffer
 
-MAX_KNOWN_WORDS = 1_500_000
+MAX_KNOWN_WORDS = 700_000
 WORDS_AT_ONCE = 500
 LONG_WORD = 255
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-BYTES_AT_ONCE = 1 << 21
+BYTES_AT_ONCE = 1 << 19
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -39,9 +39,23 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = 4 * BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with at most ``most`` bytes of text, or a single row."""
+    for batch in batches:
+        bounds, at = text_buffer(batch[column])[1], 0
+        while at < len(batch):
+            end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + most, "right")) - 1)
+            yield batch.slice(at, end - at)
+            at = end
+
+
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of ``BASE`` and of its inverse modulo 2**64."""
+    return _powers(1 << (max(BYTES_AT_ONCE, n) - 1).bit_length())
+
+
 @lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of ``BASE`` and of its inverse modulo 2**64."""
     up, down = np.full(n, BASE, np.uint64), np.full(n, pow(BASE, -1, 1 << 64), np.uint64)
     up[0] = down[0] = 1
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
@@ -83,7 +97,7 @@ def runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     start, end = at[:-1], at[1:]
     words = kind[start] != 0
     start, end = start[words], end[words]
-    up, down = _powers(1 << (max(BYTES_AT_ONCE, len(data)) - 1).bit_length())
+    up, down = powers(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data + np.uint64(1)) * up[: len(data)], out=total[1:])
     return start, end, mixed((total[end] - total[start]) * down[start])
