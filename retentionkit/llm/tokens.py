@@ -70,12 +70,12 @@ class WordIds:
         return out, counts
 
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        """Adds words under their hashes, which come in order."""
         ids, counts = self.word_ids(words)
-        every = np.concatenate([self.hashes, hashes])
-        order = np.argsort(every)
-        self.start = np.concatenate([self.start, len(self.pool) + np.cumsum(counts) - counts])[order]
-        self.count = np.concatenate([self.count, counts])[order]
-        self.hashes, self.pool = every[order], np.concatenate([self.pool, ids])
+        at = np.searchsorted(self.hashes, hashes)
+        self.start = np.insert(self.start, at, len(self.pool) + np.cumsum(counts) - counts)
+        self.count = np.insert(self.count, at, counts)
+        self.hashes, self.pool = np.insert(self.hashes, at, hashes), np.concatenate([self.pool, ids])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and the bounds of the texts in them."""
