@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentionkit.spark import ensure_checkpoint_dir
+from retentionkit.spark import ensure_checkpoint_dir, job_dir
 
 
 def hidden(name: str) -> str:
@@ -43,6 +43,13 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like :func:`cut`, as a compressed table of its own; for many rows."""
+    path = job_dir(df.sparkSession, "steps", fresh=True)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """``label`` and ``text`` of at most ``most`` labelled documents, the first by hash of their id.
 

@@ -9,12 +9,14 @@ filter costs a little work and never changes a result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retentionkit.llm.common import hidden, whole_text
+from retentionkit.llm.common import cut, hidden, whole_text
 
 SLOTS_PER_ROW = 16
 MAX_SLOTS = 1 << 29
@@ -43,6 +45,22 @@ def repeated_slots(probes: DataFrame, column: str, n_rows: int) -> np.ndarray:
     return found
 
 
+def may_repeat(rows: DataFrame, column: str, n_rows: int) -> Callable[[str], Column]:
+    """A test of the hash ``column``: false only where no other row of ``rows`` has the same hash."""
+    bits = rows.sparkSession.sparkContext.broadcast(repeated_slots(rows, column, n_rows))
+
+    @F.arrow_udf("boolean")
+    def test(hashes: pa.Array) -> pa.Array:
+        h, words = hashes.to_numpy(zero_copy_only=False).view(np.uint64), bits.value
+        last = np.uint64(len(words) * 64 - 1)
+        hit = np.ones(len(h), bool)
+        for slot in (h & last, (h >> np.uint64(32)) & last):
+            hit &= (words[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+        return pa.array(hit)
+
+    return test
+
+
 def mark_copies(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` with what its exact copies decide.
 
@@ -53,24 +71,14 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     Adds ``keep_id`` (id of the row that stays), ``group_size``, ``kept`` and
     ``text_sha256`` (lowercase hex).  An empty input gives an empty result.
     """
-    spark = docs.sparkSession
     probe, sha, copy = hidden("probe"), "text_sha256", hidden("copy")
     hashed = docs.withColumn(probe, F.xxhash64(whole_text()))
-    bits = spark.sparkContext.broadcast(repeated_slots(hashed, probe, docs.count()))
-
-    @F.arrow_udf("boolean")
-    def may_repeat(hashes: pa.Array) -> pa.Array:
-        h, words = hashes.to_numpy(zero_copy_only=False).view(np.uint64), bits.value
-        last = np.uint64(len(words) * 64 - 1)
-        hit = np.ones(len(h), bool)
-        for slot in (h & last, (h >> np.uint64(32)) & last):
-            hit &= (words[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-        return pa.array(hit)
-
+    repeats = may_repeat(hashed, probe, docs.count())
     hashed = hashed.withColumn(sha, F.sha2(whole_text().cast("binary"), 256))
-    single = hashed.where(~may_repeat(probe)).withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)})
-    maybe = hashed.where(may_repeat(probe))
-    groups = maybe.groupBy(F.col(sha).alias(hidden("sha"))).agg(F.max("doc_id").alias(hidden("keep")), F.count("*").alias(hidden("size")))
+    single = hashed.where(~repeats(probe)).withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)})
+    maybe = hashed.where(repeats(probe))
+    # Written first: a join of two plain shuffles can split the many copies of one text.
+    groups = cut(maybe.groupBy(F.col(sha).alias(hidden("sha"))).agg(F.max("doc_id").alias(hidden("keep")), F.count("*").alias(hidden("size"))))
     # Rows are numbered within (text, id), which spreads the copies of one text over all tasks.
     numbered = maybe.withColumn(copy, F.row_number().over(Window.partitionBy(sha, "doc_id").orderBy(probe)))
     compared = numbered.join(groups, F.col(sha) == F.col(hidden("sha"))).withColumns(

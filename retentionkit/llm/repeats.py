@@ -18,12 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retentionkit.llm.common import cut, hidden, whole_text
+from retentionkit.llm.common import hidden, stored, whole_text
+from retentionkit.llm.exact_dedup import may_repeat
 from retentionkit.llm.wordbytes import mixed, powers, small_batches, text_buffer
 
 GRAM = 32
 SEGMENT = 1 << 21
 """Longer texts are searched in overlapping segments of so many bytes."""
+CROWDED = 2_000
+REGIONS_PER_SHARD = 20_000
 LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -89,21 +92,67 @@ def _find_strings(length: int):
     return find
 
 
+def _cut_regions(length: int):
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            for row in range(len(batch)):
+                data, places = text_buffer(batch["text"].slice(row, 1))[0], batch["places"][row].values
+                first, last, anchor = (places.field(c) for c in ("first", "last", "anchor"))
+                texts = [data[a : b + length].tobytes() for a, b in zip(first.to_pylist(), last.to_pylist())]
+                yield pa.RecordBatch.from_pydict({"id": pa.repeat(batch["id"][row], len(texts)), "print": pa.repeat(batch["print"][row], len(texts)), "first": first, "anchor": anchor, "text": pa.array(texts, pa.binary())})
+
+    return cut_out
+
+
+def _compare_regions(length: int):
+    def compare(table: pa.Table) -> pa.Table:
+        data, bounds = text_buffer(table["text"])
+        total, count = prefix_hashes(data), np.diff(bounds) - length + 1
+        row = np.repeat(np.arange(len(count)), count)
+        inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        start = bounds[row] + inside
+        # The anchor's hash is part of the comparison, as a second hash of the string.
+        strings = stretch(total, start, start + length) ^ mixed(table["anchor"].to_numpy().view(np.uint64))[row]
+        _, which, times = np.unique(strings, return_inverse=True, return_counts=True)
+        twice = np.flatnonzero(times[which] > 1)
+        begins = np.flatnonzero((np.diff(twice, prepend=-2) != 1) | (np.diff(row[twice], prepend=-1) != 0))
+        ends = np.append(begins[1:], len(twice))[: len(begins)] - 1
+        at, first = pa.array(row[twice[begins]]), table["first"].to_numpy()
+        return pa.table(
+            {"id": table["id"].take(at), "print": table["print"].take(at), "first": first[row[twice[begins]]] + inside[twice[begins]], "last": first[row[twice[ends]]] + inside[twice[ends]]}
+        )
+
+    return compare
+
+
 def repeated_places(texts: DataFrame, length: int) -> DataFrame:
-    """``id``, ``print`` and ``places``: the runs (``first``, ``last``) of starts of repeated strings in each text that has any."""
+    """``id``, ``print`` and ``places``: the runs (``first``, ``last``) of starts of repeated strings in each text that has any.
+
+    Regions with one anchor are compared together, in shards of many anchors.
+    Where over ``CROWDED`` different regions share one, as around a passage
+    that very many texts quote, their strings are dealt out by hash instead.
+    """
     key = ["id", "print"]
-    found = cut(texts.mapInArrow(_find_regions(length, SEGMENT), "id long, print long, first long, last long, anchor long, whole long"))
+    found = stored(texts.mapInArrow(_find_regions(length, SEGMENT), "id long, print long, first long, last long, anchor long, whole long"))
+    found = found.where(may_repeat(found, "anchor", found.count())("anchor"))
     wholes = found.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(F.struct(*key, "first")).alias("one"))
     kinds = wholes.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("all")).where("all > 1").select("anchor", "kinds")
-    known = cut(found.join(wholes.join(kinds, "anchor"), ["anchor", "whole"]))
+    known = stored(found.join(wholes.join(kinds, "anchor"), ["anchor", "whole"]))
     same = known.where("n > 1").select(*key, "first", "last")
     # One region of each kind stands for its equals.
     edges = known.where((F.col("kinds") > 1) & (F.struct(*key, "first") == F.col("one")))
-    edges = edges.groupBy(key).agg(F.collect_list(F.struct("first", "last", "anchor")).alias("places"))
-    strings = cut(texts.join(edges, key).mapInArrow(_find_strings(length), "id long, print long, first long, anchor long, string long"))
-    twice = strings.groupBy("anchor", "string").count().where("count > 1").drop("count")
-    single = strings.join(twice, ["anchor", "string"]).select(*key, "first", F.col("first").alias("last"))
-    return same.unionByName(single).groupBy(key).agg(F.collect_list(F.struct("first", "last")).alias("places"))
+    place, crowded = F.struct("first", "last", "anchor"), F.col("kinds") > CROWDED
+    edges = edges.groupBy(key).agg(F.collect_list(F.when(~crowded, place)).alias("few"), F.collect_list(F.when(crowded, place)).alias("many"))
+    # Only texts with such regions are needed again; each goes out once for both ways.
+    some = texts.join(edges, key)
+    n_shards = known.count() // REGIONS_PER_SHARD + 1
+    few = some.where(F.size("few") > 0).select(*key, "text", F.col("few").alias("places")).mapInArrow(_cut_regions(length), "id long, print long, first long, anchor long, text binary")
+    few = few.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(n_shards))).applyInArrow(_compare_regions(length), "id long, print long, first long, last long")
+    many = some.where(F.size("many") > 0).select(*key, "text", F.col("many").alias("places")).mapInArrow(_find_strings(length), "id long, print long, first long, anchor long, string long")
+    many = stored(many)
+    twice = many.groupBy("anchor", "string").count().where("count > 1").drop("count")
+    many = many.join(twice, ["anchor", "string"]).select(*key, "first", F.col("first").alias("last"))
+    return same.unionByName(few).unionByName(many).groupBy(key).agg(F.collect_list(F.struct("first", "last")).alias("places"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:

@@ -22,9 +22,10 @@ def removed_by_hand(texts, length):
         yield bytes(b for b, g in zip(t, gone) if not g), len(t), sum(gone), spans
 
 
-@pytest.mark.parametrize("length, segment", [(60, 1 << 21), (60, 97), (32, 1 << 21), (400, 1 << 21)])
-def test_every_repeated_string_goes(spark, monkeypatch, length, segment):
+@pytest.mark.parametrize("length, segment, crowded", [(60, 1 << 21, 2000), (60, 97, 3), (32, 1 << 21, 0), (400, 1 << 21, 2000)])
+def test_every_repeated_string_goes(spark, monkeypatch, length, segment, crowded):
     monkeypatch.setattr(repeats, "SEGMENT", segment)
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
     r = random.Random(length)
     shared = "".join(r.choice("abc dé") for _ in range(900))
     extra = [(1000 + k, "".join(r.choice("xyz ") for _ in range(r.randint(0, 90))) + shared[r.randint(0, 300) : r.randint(300, 900)] + "-" * k, "en", "s", 0) for k in range(25)]
