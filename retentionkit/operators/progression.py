@@ -1,10 +1,10 @@
 """Stage attempts of churners: final attempts, level statistics and gate levels.
 
 A churner's *final attempt* is its newest attempt (``attempt_ts``, then the
-larger ``attempt_id``) dated on or before its last active day.  Final attempts
-and gate levels are found with ``max`` of a struct per account, which Spark
-pre-aggregates map-side; only the full per-row ranking needs the bucketed
-window of :mod:`retentionkit.operators.sequence`.
+larger ``attempt_id``) dated on or before its last active day.  Final attempts,
+gate levels and level statistics all come from :func:`churner_levels`, which
+sums attempts before any join; only the full per-row ranking needs the
+bucketed window of :mod:`retentionkit.operators.sequence`.
 """
 
 from __future__ import annotations
@@ -31,38 +31,75 @@ def attempts_up_to_last_day(attempts: DataFrame, churners: DataFrame) -> DataFra
 
 
 def attempts_before_drop(attempts: DataFrame, churners: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
-    """Churners' attempts up to their last active day, ranked newest first (``rn`` 1..n)."""
+    """Churners' attempts up to their last active day, ranked newest first (``rn`` 1..n).
+
+    The join places an account's rows together; the repartition spreads them
+    by time bucket again before they are ranked.
+    """
     kept = attempts_up_to_last_day(attempts, churners).select(*ATTEMPT_OUT)
-    kept = kept.withColumn("__ts_bucket", bucket_of("attempt_ts", cfg.order_bucket_seconds))
+    kept = kept.withColumn("__ts_bucket", bucket_of("attempt_ts", cfg.order_bucket_seconds)).repartition("account_id", "__ts_bucket")
     ranked = sequence.rank_descending(kept, "account_id", ["attempt_ts", "attempt_id"], "__ts_bucket", "rn")
     return ranked.select(*ATTEMPT_OUT, "rn")
 
 
-def drop_points(attempts: DataFrame, churners: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
-    """Each churner's final attempt: chapter, level and ``is_win_before_drop`` (1/0)."""
-    kept = attempts_up_to_last_day(attempts, churners)
-    final = kept.groupBy("account_id").agg(
-        F.max(F.struct("attempt_ts", "attempt_id", "chapter_id", "level_id", "attempt_result")).alias("f")
+def churner_levels(attempts: DataFrame, churners: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
+    """One row per churner and level it ever tried, with its attempts there.
+
+    ``attempts`` and ``wins`` count up to the last active day and ``newest``
+    is the newest of those attempts (NULL if there is none); ``attempts_ever``
+    and the revive figures have no date cutoff.
+
+    The cutoff is a calendar day, so attempts are first summed per account,
+    day and level.  That combines map-side, and an account with millions of
+    attempts meets the churners as a few rows.
+    """
+    days = attempts.groupBy("account_id", calendar_day("attempt_ts").alias("day"), "chapter_id", "level_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(is_win(cfg)).alias("won"),
+        F.max(F.struct("attempt_ts", "attempt_id", "attempt_result")).alias("last"),
+        F.sum("revive_count").alias("revives"),
+        F.count("revive_count").alias("known_revives"),
+        F.count_if(F.col("revive_count") > 0).alias("revived"),
     )
-    win = F.coalesce(F.col("f.attempt_result") == F.lit(cfg.win_result), F.lit(False))
-    return final.select(
-        "account_id",
-        F.col("f.chapter_id").alias("chapter_id"),
-        F.col("f.level_id").alias("level_id"),
-        F.when(win, F.lit(1)).otherwise(F.lit(0)).alias("is_win_before_drop"),
+    before = F.col("day") <= F.col("last_active_day")
+    joined = days.join(churners.select("account_id", "last_active_day", "is_paying_user_flag"), "account_id")
+    return joined.groupBy("account_id", "is_paying_user_flag", "chapter_id", "level_id").agg(
+        F.coalesce(F.sum(F.when(before, F.col("n"))), F.lit(0)).alias("attempts"),
+        F.coalesce(F.sum(F.when(before, F.col("won"))), F.lit(0)).alias("wins"),
+        F.max(F.when(before, F.col("last"))).alias("newest"),
+        F.sum("n").alias("attempts_ever"),
+        F.sum("revives").alias("revives"),
+        F.sum("known_revives").alias("known_revives"),
+        F.sum("revived").alias("revived"),
     )
 
 
-def chapter_finals(attempts: DataFrame, churners: DataFrame) -> DataFrame:
-    """Per churner and chapter tried (before the cutoff): whether its final attempt is there.
+def with_final(levels: DataFrame) -> DataFrame:
+    """Levels tried up to the drop, with ``is_final`` where the churner made its last attempt.
 
-    Aggregates to one row per (account, chapter) first, so the window that
-    picks the final chapter holds at most one row per chapter of an account.
+    The window holds at most one row per level of an account.
     """
-    kept = attempts_up_to_last_day(attempts, churners)
-    per_chapter = kept.groupBy("account_id", "chapter_id").agg(F.max(F.struct("attempt_ts", "attempt_id")).alias("newest"))
-    w = Window.partitionBy("account_id").orderBy(F.col("newest").desc())
-    return per_chapter.withColumn("is_final", F.row_number().over(w) == 1).select("account_id", "chapter_id", "is_final")
+    newest = F.max("newest").over(Window.partitionBy("account_id"))
+    return levels.where(F.col("newest").isNotNull()).withColumn("is_final", F.col("newest") == newest)
+
+
+def won_last(cfg: Settings = DEFAULT):
+    """Whether the newest attempt at the level was a win."""
+    return F.coalesce(F.col("newest.attempt_result") == F.lit(cfg.win_result), F.lit(False))
+
+
+def in_chapter(levels: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
+    """The rows of the chapter in the settings or, without one, of the chapter where most churners stop."""
+    if cfg.chapter is not None:
+        return levels.where(F.col("chapter_id") == F.lit(cfg.chapter))
+    worst = bottleneck_chapter(chapter_drops(levels)).select("chapter_id")
+    return levels.join(F.broadcast(worst), "chapter_id")  # one row
+
+
+def drop_points(attempts: DataFrame, churners: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
+    """Each churner's final attempt: chapter, level and ``is_win_before_drop`` (1/0)."""
+    finals = with_final(churner_levels(attempts, churners, cfg)).where("is_final")
+    return finals.select("account_id", "chapter_id", "level_id", won_last(cfg).cast("int").alias("is_win_before_drop"))
 
 
 def level_attempt_stats(attempts: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
@@ -73,34 +110,29 @@ def level_attempt_stats(attempts: DataFrame, cfg: Settings = DEFAULT) -> DataFra
     return stats.withColumn("win_rate_pct", F.col("total_wins") * F.lit(100.0) / F.col("total_attempts"))
 
 
-def gate_attempt_counts(attempts: DataFrame, churners: DataFrame, cfg: Settings = DEFAULT, chapter: int | None = None) -> DataFrame:
-    """Each churner's gate level in ``chapter`` and all its tries there.
+def gate_attempt_counts(attempts: DataFrame, churners: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
+    """Each churner's gate level in the chapter and all its tries there.
 
     The gate is the level of the newest attempt in the chapter dated on or
     before the last active day; the count covers all of the account's tries at
-    that level with no date cutoff.  One aggregate per (account, level) gives
-    both the count and the newest eligible attempt, so no join back is needed.
+    that level with no date cutoff.  Without a chapter in the settings, the
+    one where most churners stop is used.
     """
-    ch = cfg.chapter if chapter is None else chapter
-    in_chapter = attempts.where(F.col("chapter_id") == F.lit(ch)).join(
-        churners.select("account_id", "last_active_day"), "account_id", "inner"
-    )
-    eligible = calendar_day("attempt_ts") <= F.col("last_active_day")
-    per_level = in_chapter.groupBy("account_id", "level_id").agg(
-        F.count(F.lit(1)).alias("total_attempts_at_gate"),
-        F.max(F.when(eligible, F.struct("attempt_ts", "attempt_id"))).alias("newest_eligible"),
-    )
-    gate = per_level.where(F.col("newest_eligible").isNotNull()).groupBy("account_id").agg(
-        F.max(F.struct("newest_eligible", "level_id", "total_attempts_at_gate")).alias("g")
-    )
+    levels = in_chapter(churner_levels(attempts, churners, cfg), cfg).where(F.col("newest").isNotNull())
+    gate = levels.groupBy("account_id").agg(F.max(F.struct("newest", "chapter_id", "level_id", "attempts_ever")).alias("g"))
     return gate.select(
         "account_id",
-        F.lit(ch).cast("int").alias("chapter_id"),
+        F.col("g.chapter_id").alias("chapter_id"),
         F.col("g.level_id").alias("level_id"),
-        F.col("g.total_attempts_at_gate").cast("long").alias("total_attempts_at_gate"),
+        F.col("g.attempts_ever").cast("long").alias("total_attempts_at_gate"),
     )
 
 
+def chapter_drops(levels: DataFrame) -> DataFrame:
+    """Churners whose final attempt is in each chapter they tried (0 for chapters only passed through)."""
+    return with_final(levels).groupBy("chapter_id").agg(F.count_if("is_final").alias("drop_user_count"))
+
+
 def bin_attempts(gates: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     """Add ``attempt_bin``: the inclusive bin of ``total_attempts_at_gate``."""
     return gates.withColumn("attempt_bin", attempt_bin(F.col("total_attempts_at_gate"), cfg.attempt_bins, cfg.overflow_bin))

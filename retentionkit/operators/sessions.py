@@ -145,14 +145,15 @@ def daily_activity(
     cfg: Settings = DEFAULT,
     seconds_col: str = "adj_duration_sec",
 ) -> DataFrame:
-    """Per account and day index 0..max_day_idx: session count and summed seconds.
+    """Per cohort account and day index 0..max_day_idx: session count and summed seconds.
 
     ``sessions`` are already cleaned or stitched; ``cohorts`` has
-    ``account_id`` and ``first_login_day``.  Idle days are absent.
+    ``account_id``, ``first_login_day`` and any further columns to keep.
+    Idle days are absent.  Sessions are summed per account and day before the
+    join, so a very active account meets its cohort row as one row a day.
     """
-    joined = sessions.join(cohorts.select("account_id", "first_login_day"), "account_id", "inner")
-    day_idx = day_diff("first_login_day", calendar_day("session_start_ts"))
-    joined = joined.withColumn("day_idx", day_idx).where(F.col("day_idx").between(0, cfg.max_day_idx))
-    return joined.groupBy("account_id", "day_idx").agg(
+    days = sessions.groupBy("account_id", calendar_day("session_start_ts").alias("__day")).agg(
         F.count(F.lit(1)).alias("sessions"), F.sum(seconds_col).cast("long").alias("seconds")
     )
+    joined = days.join(cohorts, "account_id").withColumn("day_idx", day_diff("first_login_day", "__day"))
+    return joined.where(F.col("day_idx").between(0, cfg.max_day_idx)).drop("__day")

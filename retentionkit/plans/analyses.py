@@ -133,33 +133,22 @@ def _session_frequency(daily: DataFrame) -> DataFrame:
 
 
 def pre_churn_session_frequency(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
-    """Churners active on each day index 0..6 and their mean cleaned sessions that day.
-
-    Sessions are narrowed to churners with a semi-join *before* cleaning: a
-    whole account's timeline is kept, so every predecessor is unchanged.
-    """
+    """Churners active on each day index 0..6 and their mean cleaned sessions that day."""
     if cfg.session_mode == "stitched":
         return pre_churn_session_frequency_stitched(t, cfg)
-    churners = _churners(t, cfg)
-    sessions = t.sessions.join(churners.select("account_id"), "account_id", "left_semi")
-    cleaned = se.clean_sessions(sessions, cfg)
-    daily = se.daily_activity(cleaned, churners, cfg, seconds_col="session_duration_sec")
+    daily = se.daily_activity(se.clean_sessions(t.sessions, cfg), _churners(t, cfg), cfg, seconds_col="session_duration_sec")
     return _session_frequency(daily)
 
 
 def pre_churn_session_frequency_stitched(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     """Churners active on each day index 0..6 and their mean stitched sessions that day."""
-    churners = _churners(t, cfg)
-    sessions = t.sessions.join(churners.select("account_id"), "account_id", "left_semi")
-    stitched = se.stitch_sessions(sessions, cfg)
-    daily = se.daily_activity(stitched, churners, cfg, seconds_col="session_duration_sec")
+    daily = se.daily_activity(se.stitch_sessions(t.sessions, cfg), _churners(t, cfg), cfg, seconds_col="session_duration_sec")
     return _session_frequency(daily)
 
 
 def drop_off_by_chapter(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     """Churners whose final attempt before leaving is in each chapter (0 for tried-only chapters)."""
-    finals = pr.chapter_finals(t.attempts, _churners(t, cfg))
-    out = finals.groupBy("chapter_id").agg(F.count_if("is_final").alias("drop_user_count"))
+    out = pr.chapter_drops(pr.churner_levels(t.attempts, _churners(t, cfg), cfg))
     return out.orderBy(F.col("drop_user_count").desc(), F.col("chapter_id").asc())
 
 
@@ -180,21 +169,16 @@ def level_win_rates(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
 
     Final attempts are ranked over all chapters before the chapter is chosen.
     """
-    ch = _chapter(t, cfg)
-    churners = _churners(t, cfg)
-    kept = pr.attempts_up_to_last_day(t.attempts, churners).where(F.col("chapter_id") == F.lit(ch))
-    stats = kept.groupBy("level_id").agg(
-        F.count(F.lit(1)).alias("total_attempts"), F.count_if(pr.is_win(cfg)).alias("total_wins")
-    )
-    drops = pr.drop_points(t.attempts, churners, cfg).where(F.col("chapter_id") == F.lit(ch))
-    drops = drops.groupBy("level_id").agg(
-        F.count(F.lit(1)).alias("drops"), F.sum("is_win_before_drop").alias("drop_wins")
+    levels = pr.with_final(pr.churner_levels(t.attempts, _churners(t, cfg), cfg))
+    per_level = pr.in_chapter(levels, cfg).groupBy("level_id").agg(
+        F.sum("attempts").alias("total_attempts"),
+        F.sum("wins").alias("total_wins"),
+        F.count_if("is_final").alias("drops"),
+        F.count_if(F.col("is_final") & pr.won_last(cfg)).alias("drop_wins"),
     )
-    joined = stats.join(drops, "level_id", "left")
-    count = F.coalesce(F.col("drops"), F.lit(0)).cast("long")
-    return joined.select(
+    return per_level.select(
         "level_id",
-        count.alias("actual_drop_user_count"),
+        F.col("drops").alias("actual_drop_user_count"),
         percent(F.col("total_wins"), F.col("total_attempts")).alias("attempt_winrate"),
         percent(F.col("drop_wins"), F.col("drops")).alias("user_winrate_at_drop_point"),
     ).orderBy("level_id")
@@ -210,8 +194,7 @@ def gate_attempt_distribution(t: GameTables, cfg: Settings = DEFAULT) -> DataFra
     on to another chapter are included.  Rows are already one per account, so
     each bin is a conditional count (no distinct aggregate).
     """
-    ch = _chapter(t, cfg)
-    binned = pr.bin_attempts(pr.gate_attempt_counts(t.attempts, _churners(t, cfg), cfg, ch), cfg)
+    binned = pr.bin_attempts(pr.gate_attempt_counts(t.attempts, _churners(t, cfg), cfg), cfg)
     labels = [label for _, _, label in cfg.attempt_bins] + [cfg.overflow_bin]
     aggs = [F.count(F.lit(1)).alias("total_drop_users")]
     for label in labels:
@@ -232,15 +215,18 @@ def retention_by_payer(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
 
 def revive_usage_by_payer(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     """Churners' revive use in the chapter, payers against free-to-play (no date cutoff)."""
-    ch = _chapter(t, cfg)
-    churners = _churners(t, cfg).select("account_id", payer_label("is_paying_user_flag").alias("user_type"))
-    rows = t.attempts.where(F.col("chapter_id") == F.lit(ch)).join(churners, "account_id", "inner")
-    out = rows.groupBy("user_type").agg(
-        F.count_distinct("account_id").alias("accounts"),
-        F.count(F.lit(1)).alias("total_attempts"),
-        F.avg("revive_count").alias("avg_rev"),
-        F.sum("revive_count").alias("sum_rev"),
-        F.avg((F.col("revive_count") > 0).cast("int")).alias("share_rev"),
+    levels = pr.in_chapter(pr.churner_levels(t.attempts, _churners(t, cfg), cfg), cfg)
+    per_account = levels.groupBy("account_id", payer_label("is_paying_user_flag").alias("user_type")).agg(
+        *[F.sum(c).alias(c) for c in ("attempts_ever", "revives", "known_revives", "revived")]
+    )
+    out = per_account.groupBy("user_type").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.sum("attempts_ever").alias("total_attempts"),
+        F.sum("revives").alias("sum_rev"),
+        F.sum("known_revives").alias("known"),
+        F.sum("revived").alias("revived"),
+    ).withColumn("avg_rev", safe_divide(F.col("sum_rev"), F.col("known"))).withColumn(
+        "share_rev", safe_divide(F.col("revived"), F.col("known"))
     )
     return out.select(
         "user_type",
@@ -257,9 +243,8 @@ def _free_player_outcomes(t: GameTables, cfg: Settings) -> DataFrame:
     return co.label_outcome(free, co.last_activity(t.sessions), cfg).select("account_id", "first_login_day", "outcome")
 
 
-def _engagement(daily: DataFrame, outcomes: DataFrame) -> DataFrame:
-    joined = daily.join(outcomes.select("account_id", "outcome"), "account_id", "inner")
-    out = joined.groupBy("outcome", "day_idx").agg(
+def _engagement(daily: DataFrame) -> DataFrame:
+    out = daily.groupBy("outcome", "day_idx").agg(
         F.count(F.lit(1)).alias("active_accounts"),
         F.avg("sessions").alias("avg_s"),
         F.avg("seconds").alias("avg_sec"),
@@ -281,20 +266,14 @@ def engagement_by_outcome(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     """
     if cfg.session_mode == "stitched":
         return engagement_by_outcome_stitched(t, cfg)
-    outcomes = _free_player_outcomes(t, cfg)
-    sessions = t.sessions.join(outcomes.select("account_id"), "account_id", "left_semi")
-    adjusted = se.adjust_session_duration(sessions, cfg)
-    daily = se.daily_activity(adjusted, outcomes, cfg, seconds_col="adj_duration_sec")
-    return _engagement(daily, outcomes)
+    adjusted = se.adjust_session_duration(t.sessions, cfg)
+    return _engagement(se.daily_activity(adjusted, _free_player_outcomes(t, cfg), cfg, seconds_col="adj_duration_sec"))
 
 
 def engagement_by_outcome_stitched(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     """Daily engagement of retained against churned free players on stitched real sessions."""
-    outcomes = _free_player_outcomes(t, cfg)
-    sessions = t.sessions.join(outcomes.select("account_id"), "account_id", "left_semi")
-    stitched = se.stitch_sessions(sessions, cfg)
-    daily = se.daily_activity(stitched, outcomes, cfg, seconds_col="session_duration_sec")
-    return _engagement(daily, outcomes)
+    stitched = se.stitch_sessions(t.sessions, cfg)
+    return _engagement(se.daily_activity(stitched, _free_player_outcomes(t, cfg), cfg, seconds_col="session_duration_sec"))
 
 
 ANALYSES = {

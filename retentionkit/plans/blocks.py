@@ -199,13 +199,9 @@ def agg_conditional_rate(t: GameTables, cfg: Settings = DEFAULT, n: int = 3) ->
 def agg_two_level(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     """Per day index 0..max_day_idx: launch accounts active that day and their mean fragments (active days only)."""
     cohorts = co.launch_cohorts(t.accounts, cfg).select("account_id", "first_login_day")
-    per_day = (
-        t.sessions.join(cohorts, "account_id")
-        .withColumn("day_idx", day_diff("first_login_day", calendar_day("session_start_ts")))
-        .where(F.col("day_idx").between(0, cfg.max_day_idx))
-        .groupBy("account_id", "day_idx")
-        .agg(F.count(F.lit(1)).alias("fragments"))
-    )
+    active = t.sessions.groupBy("account_id", calendar_day("session_start_ts").alias("day")).agg(F.count(F.lit(1)).alias("fragments"))
+    per_day = active.join(cohorts, "account_id").withColumn("day_idx", day_diff("first_login_day", "day"))
+    per_day = per_day.where(F.col("day_idx").between(0, cfg.max_day_idx))
     return per_day.groupBy("day_idx").agg(F.count(F.lit(1)).alias("active_accounts"), F.avg("fragments").alias("avg_fragments"))
 
 
@@ -265,7 +261,7 @@ def sort_descending(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
 def pivot_attempt_bins(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     """Churners per gate level and bin of tries, one column per bin, 0 when empty (a pivot with its labels given)."""
     churners = co.churned_accounts(co.launch_cohorts(t.accounts, cfg), co.last_activity(t.sessions), cfg)
-    binned = pr.bin_attempts(pr.gate_attempt_counts(t.attempts, churners, cfg, chapter=an._chapter(t, cfg)), cfg)
+    binned = pr.bin_attempts(pr.gate_attempt_counts(t.attempts, churners, cfg), cfg)
     labels = [label for _, _, label in cfg.attempt_bins] + [cfg.overflow_bin]
     wide = binned.groupBy("chapter_id", "level_id").pivot("attempt_bin", labels).agg(F.count_distinct("account_id"))
     wide = wide.fillna(0, subset=labels)

@@ -164,8 +164,7 @@ def stitch_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     cohorts = co.launch_cohorts(t.accounts, DEFAULT)
-    sessions = t.sessions.join(cohorts.select("account_id"), "account_id", "left_semi")
-    daily = se.daily_activity(se.adjust_session_duration(sessions, DEFAULT), cohorts, DEFAULT)
+    daily = se.daily_activity(se.adjust_session_duration(t.sessions, DEFAULT), cohorts, DEFAULT)
     return daily.select("account_id", F.col("day_idx").cast("int").alias("day_idx"), "sessions", "seconds")
 
 

@@ -8,7 +8,7 @@ the analyses, each takes a :class:`GameTables` bundle and ``Settings``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentionkit.config import DEFAULT, Settings
@@ -170,14 +170,13 @@ def retention_by_tier_and_payer(t: GameTables, cfg: Settings = DEFAULT) -> DataF
 
 def revive_usage_by_level(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     """Revives and wins per level for payers and free players over all attempts."""
-    acc = t.accounts.select("account_id", payer_label("is_paying_user_flag").alias("user_type"))
-    rows = t.attempts.join(acc, "account_id", "inner")
-    per_account = rows.groupBy("chapter_id", "level_id", "user_type", "account_id").agg(
+    per_account = t.attempts.groupBy("chapter_id", "level_id", "account_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("revive_count").alias("rev_sum"),
         F.count("revive_count").alias("rev_n"),
         F.count_if(pr.is_win(cfg)).alias("wins"),
     )
+    per_account = per_account.join(co.payer_segment(t.accounts).select("account_id", "user_type"), "account_id")
     out = per_account.groupBy("chapter_id", "level_id", "user_type").agg(
         F.sum("n").alias("attempts"),
         F.count(F.lit(1)).alias("accounts"),
@@ -199,34 +198,31 @@ def revive_usage_by_level(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
 def attempts_to_first_clear(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     """Per level: tries accounts needed for their first clear, and accounts that never cleared.
 
-    The first clear per (account, level) is an aggregate; its position is the
-    number of that account's tries at the level up to and including it, found
-    by a many-to-one join back (skewed keys are split by adaptive execution).
+    Tries are numbered within a day, and each day starts after the tries of
+    the days before it.  So an account's tries at a level are spread over its
+    days, and the running total sees one row a day.
     """
     keys = ["account_id", "chapter_id", "level_id"]
-    first_win = t.attempts.groupBy(*keys).agg(
-        F.min(F.when(pr.is_win(cfg), F.struct("attempt_ts", "attempt_id"))).alias("first_win")
+    in_day = Window.partitionBy(*keys, "day").orderBy("attempt_ts", "attempt_id")
+    tries = t.attempts.withColumn("day", calendar_day("attempt_ts")).withColumn("nth", F.row_number().over(in_day))
+    days = tries.groupBy(*keys, "day").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.when(pr.is_win(cfg), F.col("nth"))).alias("first_win")
     )
-    joined = t.attempts.select(*keys, "attempt_ts", "attempt_id").join(first_win, keys, "inner")
-    upto = F.struct("attempt_ts", "attempt_id") <= F.col("first_win")
-    per_account = joined.groupBy(*keys).agg(
-        F.max(F.col("first_win").isNotNull()).alias("cleared"), F.count_if(F.coalesce(upto, F.lit(False))).alias("tries")
+    earlier = F.sum("n").over(Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    days = days.withColumn("tries", F.col("first_win") + F.coalesce(earlier, F.lit(0)))
+    per_account = days.groupBy(*keys).agg(F.min("tries").alias("tries"))
+    return per_account.groupBy("chapter_id", "level_id").agg(
+        F.count("tries").alias("accounts_cleared"),
+        F.count_if(F.col("tries").isNull()).alias("accounts_never_cleared"),
+        F.avg("tries").alias("avg_tries_to_clear"),
+        F.max("tries").cast("long").alias("max_tries_to_clear"),
     )
-    tries = F.when(F.col("cleared"), F.col("tries"))
-    out = per_account.groupBy("chapter_id", "level_id").agg(
-        F.count_if("cleared").alias("accounts_cleared"),
-        F.count_if(~F.col("cleared")).alias("accounts_never_cleared"),
-        F.avg(tries).alias("avg_tries_to_clear"),
-        F.max(tries).cast("long").alias("max_tries_to_clear"),
-    )
-    return out
 
 
 def last_session_crash_by_outcome(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     """Share of retained and churned accounts whose last real session ended in a crash."""
     outcomes = co.label_outcome(co.launch_cohorts(t.accounts, cfg), co.last_activity(t.sessions), cfg)
-    sessions = t.sessions.join(outcomes.select("account_id"), "account_id", "left_semi")
-    last = se.stitch_sessions(sessions, cfg).groupBy("account_id").agg(
+    last = se.stitch_sessions(t.sessions, cfg).groupBy("account_id").agg(
         F.max(F.struct("session_start_ts", "session_id", "crash_count")).alias("last")
     )
     j = outcomes.select("account_id", "outcome").join(last, "account_id", "inner")
@@ -239,10 +235,8 @@ def last_session_crash_by_outcome(t: GameTables, cfg: Settings = DEFAULT) -> Dat
 def cohort_playtime_by_day(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     """Per launch-week cohort and day index 0..6: active accounts, mean stitched sessions and minutes."""
     cohorts = co.launch_cohorts(t.accounts, cfg)
-    sessions = t.sessions.join(cohorts.select("account_id"), "account_id", "left_semi")
-    daily = se.daily_activity(se.stitch_sessions(sessions, cfg), cohorts, cfg, seconds_col="session_duration_sec")
-    j = daily.join(cohorts.select("account_id", F.col("first_login_day").alias("cohort_date")), "account_id", "inner")
-    out = j.groupBy("cohort_date", "day_idx").agg(
+    daily = se.daily_activity(se.stitch_sessions(t.sessions, cfg), cohorts, cfg, seconds_col="session_duration_sec")
+    out = daily.groupBy(F.col("first_login_day").alias("cohort_date"), "day_idx").agg(
         F.count(F.lit(1)).alias("active_accounts"),
         F.avg("sessions").alias("avg_sessions"),
         (F.avg("seconds") / F.lit(60.0)).alias("avg_minutes"),
@@ -269,9 +263,7 @@ def chapter_reach_day(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     cohorts = co.launch_cohorts(t.accounts, cfg).select(
         "account_id", "first_login_day", payer_label("is_paying_user_flag").alias("user_type")
     )
-    reach = t.attempts.join(cohorts.select("account_id"), "account_id", "left_semi").groupBy("account_id", "chapter_id").agg(
-        F.min("attempt_ts").alias("reached_at")
-    )
+    reach = t.attempts.groupBy("account_id", "chapter_id").agg(F.min("attempt_ts").alias("reached_at"))
     j = reach.join(cohorts, "account_id", "inner").withColumn(
         "reach_day", day_diff("first_login_day", calendar_day("reached_at"))
     )
