@@ -20,7 +20,10 @@ deviation of its feature.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import hashlib
+import uuid
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -31,8 +34,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentionkit.config import DEFAULT, Settings
-from retentionkit.functions.expr import calendar_day, day_diff
+from retentionkit.functions.expr import calendar_day, day_diff, safe_divide
 from retentionkit.operators import cohorts as co
+from retentionkit.operators import sequence
 from retentionkit.sources.tables import GameTables
 from retentionkit.spark import ensure_checkpoint_dir
 
@@ -68,14 +72,14 @@ DEFAULT_CHURN_MODEL = ChurnModelSettings()
 def early_features(t: GameTables, cfg: Settings = DEFAULT, cm: ChurnModelSettings = DEFAULT_CHURN_MODEL) -> DataFrame:
     """One row per account with a known first login: its early-behaviour features and churn label.
 
-    ``churned`` is 1.0 when the span from first login to last activity is
+    Nothing after ``as_of`` enters a feature.  ``churned`` is 1.0 when the span from first login to last activity is
     below ``horizon`` days; ``mature`` tells whether the label is final at
     ``as_of``; ``test`` marks the held-out accounts.
     """
     accounts = t.accounts.where(F.col("first_login_date").isNotNull()).select(
         "account_id", calendar_day("first_login_date").alias("first_login_day"), "is_paying_user_flag"
     )
-    in_window = (F.col("day_idx") >= 0) & (F.col("day_idx") < F.lit(cm.early_days))
+    in_window = (F.col("day_idx") >= 0) & (F.col("day_idx") < F.lit(cm.early_days)) & (F.col("day") <= F.lit(cfg.as_of))
 
     session_days = t.sessions.groupBy("account_id", calendar_day("session_start_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n"),
@@ -208,22 +212,24 @@ def churn_model_coefficients(t: GameTables, cfg: Settings = DEFAULT, cm: ChurnMo
 def churn_risk_scores(t: GameTables, cfg: Settings = DEFAULT, cm: ChurnModelSettings = DEFAULT_CHURN_MODEL) -> DataFrame:
     """Every recent free player (first login after the maturity limit, up to ``as_of``) with its churn probability.
 
-    ``observed_days`` counts the early days already seen at ``as_of``; a
-    player seen for fewer than ``early_days`` days is scored on what there
-    is.  Ordered from the highest risk.
+    ``observed_days`` counts the early days already seen at ``as_of``.  A
+    player seen for one day is scored by a model of first days, not as a
+    player who was idle on the next two.  Ordered from the highest risk.
     """
-    fit = fit_churn_model(t, cfg, cm, held_out=False)
-    recent = fit.features.where(
-        (F.col("first_login_day") > F.lit(cfg.mature_until))
-        & (F.col("first_login_day") <= F.lit(cfg.as_of))
-        & ~F.coalesce(F.col("is_paying_user_flag"), F.lit(False))
-    )
-    scored = churn_probability(fit.model, recent)
     observed = F.least(F.lit(cm.early_days), day_diff("first_login_day", F.lit(cfg.as_of)) + 1)
-    return scored.select(
+    scores = []
+    for days in range(1, cm.early_days + 1):
+        fit = fit_churn_model(t, cfg, replace(cm, early_days=days), held_out=False)
+        recent = fit.features.withColumn("observed_days", observed).where(
+            (F.col("first_login_day") > F.lit(cfg.mature_until))
+            & (F.col("observed_days") == F.lit(days))
+            & ~F.coalesce(F.col("is_paying_user_flag"), F.lit(False))
+        )
+        scores.append(churn_probability(fit.model, recent))
+    return reduce(DataFrame.unionByName, scores).select(
         "account_id",
         "first_login_day",
-        observed.alias("observed_days"),
+        "observed_days",
         "sessions_3d",
         "minutes_3d",
         "attempts_3d",
@@ -231,3 +237,71 @@ def churn_risk_scores(t: GameTables, cfg: Settings = DEFAULT, cm: ChurnModelSett
         "churn_probability",
         (F.col("churn_probability") >= F.lit(cm.threshold)).alias("likely_to_churn"),
     ).orderBy(F.desc("churn_probability"), "account_id")
+
+
+def cross_scored(t: GameTables, cfg: Settings = DEFAULT, cm: ChurnModelSettings = DEFAULT_CHURN_MODEL) -> tuple[DataFrame, str]:
+    """Mature launch accounts, each scored by a model fitted without it, and an id of these models.
+
+    Accounts fall into ``test_share`` parts by a hash of their id; each part
+    is scored by the model of the others.  Too few accounts to fit any model
+    score 0.5.
+    """
+    ensure_checkpoint_dir(t.accounts.sparkSession)
+    launch = co.launch_cohorts(t.accounts, cfg).select("account_id")
+    features = early_features(t, cfg, cm).where("mature").join(launch, "account_id", "left_semi")
+    features = features.withColumn("part", F.pmod(F.xxhash64("account_id"), F.lit(cm.test_share))).checkpoint()
+    scored, fitted = [], hashlib.sha1(repr(cm).encode())
+    for part in range(cm.test_share):
+        rest, held_out = features.where(F.col("part") != part), features.where(F.col("part") == part)
+        if rest.isEmpty():
+            scored.append(held_out.withColumn("churn_probability", F.lit(0.5)))
+            continue
+        model = churn_pipeline(cm).fit(rest)
+        fitted.update(repr((model.stages[-1].intercept, model.stages[-1].coefficients.toArray().tolist())).encode())
+        scored.append(churn_probability(model, held_out))
+    return reduce(DataFrame.unionByName, scored), fitted.hexdigest()[:12]
+
+
+def evaluate_scores(scored: DataFrame) -> DataFrame:
+    """Per first-login day: accounts, churners, area under the ROC curve, and expected against actual churners.
+
+    Needs ``first_login_day``, ``churned`` (1.0 or 0.0) and ``churn_probability``.
+    Equal probabilities count half in the area.  Accounts are first counted
+    per probability, and the running count is split into ranges of it.
+    """
+    p = F.col("churn_probability")
+    points = scored.groupBy("first_login_day", "churn_probability").agg(
+        F.count_if(F.col("churned") == 1).alias("churned"), F.count_if(F.col("churned") == 0).alias("retained")
+    ).withColumn("range", F.floor(p * 1000))
+    points = sequence.running_total(points, "first_login_day", ["churn_probability"], "range", "retained", "up_to")
+    days = points.groupBy(F.col("first_login_day").alias("cohort_date")).agg(
+        F.sum(F.col("churned") + F.col("retained")).alias("accounts"),
+        F.sum("churned").alias("churned"),
+        F.sum("retained").alias("retained"),
+        F.sum(F.col("churned") * (F.col("up_to") - F.col("retained") / 2)).alias("won"),
+        F.sum(p * (F.col("churned") + F.col("retained"))).alias("expected_churned"),
+    )
+    return days.select(
+        "cohort_date",
+        "accounts",
+        "churned",
+        safe_divide(F.col("won"), F.col("churned") * F.col("retained")).alias("auc"),
+        "expected_churned",
+        safe_divide(F.col("churned"), F.col("expected_churned")).alias("calibration_ratio"),
+    )
+
+
+def churn_risk_evaluation(
+    t: GameTables, history: str, cfg: Settings = DEFAULT, cm: ChurnModelSettings = DEFAULT_CHURN_MODEL
+) -> DataFrame:
+    """Held-out quality of the churn model per cohort day, added to the table of earlier evaluations at ``history``.
+
+    The table keeps each evaluation with ``model_id`` and ``run_id``, so a
+    retrained model can be compared with the ones before it.
+    """
+    scored, model_id = cross_scored(t, cfg, cm)
+    run_id = uuid.uuid4().hex
+    figures = evaluate_scores(scored)
+    figures.withColumns({"model_id": F.lit(model_id), "run_id": F.lit(run_id)}).coalesce(1).write.mode("append").parquet(history)
+    saved = t.accounts.sparkSession.read.parquet(history)
+    return saved.where(F.col("run_id") == run_id).select(*figures.columns)

@@ -23,10 +23,11 @@ executor recomputes one step, not the whole history.
 
 from __future__ import annotations
 
+import logging
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentionkit.config import DEFAULT, Settings
@@ -34,6 +35,8 @@ from retentionkit.spark import ensure_checkpoint_dir, job_dir
 
 LEVEL = ["chapter_id", "level_id"]
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RatingSettings:
@@ -59,16 +62,19 @@ class RatingSettings:
 
 
 DEFAULT_RATING = RatingSettings()
+DRIFT_RATING = RatingSettings(difficulty_l2=1.0, iterations=200)
 
 
 @dataclass(frozen=True)
 class RatingFit:
-    """Fitted scores: one row per level and one per account, the checkpointed cells, and the steps taken."""
+    """Fitted scores: one row per level and one per account, the checkpointed cells, the steps taken,
+    and whether the last step moved no score by more than the tolerance."""
 
     levels: DataFrame
     accounts: DataFrame
     cells: DataFrame
     iterations: int
+    converged: bool
 
 
 def sigmoid(x: Column) -> Column:
@@ -84,14 +90,14 @@ def attempt_outcomes(attempts: DataFrame, cfg: Settings = DEFAULT, rs: RatingSet
     )
 
 
-def outcome_cells(outcomes: DataFrame, partitions: int) -> DataFrame:
+def outcome_cells(outcomes: DataFrame, partitions: int, item: list[str] = LEVEL) -> DataFrame:
     """Tries and wins per (account, level), hash-partitioned by account.
 
     The grouped aggregate combines map-side; the repartition then moves at
     most one row per level and account, so no account is larger than the
     number of levels.
     """
-    cells = outcomes.groupBy("account_id", *LEVEL).agg(
+    cells = outcomes.groupBy("account_id", *item).agg(
         F.count(F.lit(1)).alias("tries"), F.sum("won").alias("wins")
     )
     return cells.repartition(partitions, "account_id")
@@ -102,11 +108,13 @@ def _step(grad: Column, hess: Column, value: Column, l2: float, max_step: float)
     return F.least(F.greatest(raw, F.lit(-max_step)), F.lit(max_step))
 
 
-def fit_ratings(cells: DataFrame, rs: RatingSettings = DEFAULT_RATING, run_dir: str | None = None) -> RatingFit:
+def fit_ratings(
+    cells: DataFrame, rs: RatingSettings = DEFAULT_RATING, run_dir: str | None = None, item: list[str] = LEVEL
+) -> RatingFit:
     """Fit skills and difficulties by alternating Newton steps over ``cells``.
 
-    ``cells`` holds ``account_id``, ``chapter_id``, ``level_id``, ``tries``
-    and ``wins``, hash-partitioned by ``account_id`` (see :func:`outcome_cells`).
+    ``cells`` holds ``account_id``, the columns of ``item`` (what is rated: a
+    level, or a level in one client build), ``tries`` and ``wins``, hash-partitioned by ``account_id`` (see :func:`outcome_cells`).
     The scores of each step are written as Parquet under ``run_dir`` (a fresh
     folder under the session's work folder by default), alternating between
     two folders so only the last two generations are kept.  Returns levels
@@ -123,21 +131,22 @@ def fit_ratings(cells: DataFrame, rs: RatingSettings = DEFAULT_RATING, run_dir:
         df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
-    levels = save(cells.groupBy(*LEVEL).agg(*_start("difficulty", "d")), "levels", 0)
+    levels = save(cells.groupBy(*item).agg(*_start("difficulty", "d")), "levels", 0)
     small_levels = levels.count() <= rs.broadcast_rows
     skills = save(cells.groupBy("account_id").agg(*_start("skill", "s")), "skills", 0)
 
     def level_side(df: DataFrame) -> DataFrame:
-        side = df.select(*LEVEL, "difficulty")
+        side = df.select(*item, "difficulty")
         return F.broadcast(side) if small_levels else side
 
     shift = 0.0
     done = 0
+    converged = False
     for done in range(1, rs.iterations + 1):
         skills_now = skills.select("account_id", (F.col("skill") - F.lit(shift)).alias("skill"))
-        levels_now = levels.select(*LEVEL, (F.col("difficulty") - F.lit(shift)).alias("difficulty"))
+        levels_now = levels.select(*item, (F.col("difficulty") - F.lit(shift)).alias("difficulty"))
 
-        joined = cells.join(skills_now, "account_id").join(level_side(levels_now), LEVEL)
+        joined = cells.join(skills_now, "account_id").join(level_side(levels_now), item)
         p = sigmoid(F.col("skill") - F.col("difficulty"))
         per_account = joined.groupBy("account_id").agg(
             F.first("skill").alias("skill"),
@@ -153,9 +162,9 @@ def fit_ratings(cells: DataFrame, rs: RatingSettings = DEFAULT_RATING, run_dir:
             done,
         )
 
-        joined = cells.join(skills.select("account_id", "skill"), "account_id").join(level_side(levels_now), LEVEL)
+        joined = cells.join(skills.select("account_id", "skill"), "account_id").join(level_side(levels_now), item)
         p = sigmoid(F.col("skill") - F.col("difficulty"))
-        per_level = joined.groupBy(*LEVEL).agg(
+        per_level = joined.groupBy(*item).agg(
             F.first("difficulty").alias("difficulty"),
             F.sum(F.col("tries") * p - F.col("wins")).alias("g"),
             F.sum(F.col("tries") * p * (F.lit(1.0) - p)).alias("h"),
@@ -163,7 +172,7 @@ def fit_ratings(cells: DataFrame, rs: RatingSettings = DEFAULT_RATING, run_dir:
         move = _step(F.col("g"), F.col("h"), F.col("difficulty"), rs.difficulty_l2, rs.max_step)
         levels = save(
             per_level.select(
-                *LEVEL, (F.col("difficulty") + move).alias("difficulty"), F.col("h").alias("d_hess"), F.abs(move).alias("d_move")
+                *item, (F.col("difficulty") + move).alias("difficulty"), F.col("h").alias("d_hess"), F.abs(move).alias("d_move")
             ),
             "levels",
             done,
@@ -172,18 +181,22 @@ def fit_ratings(cells: DataFrame, rs: RatingSettings = DEFAULT_RATING, run_dir:
         s_sum, s_n, s_move = skills.agg(F.sum("skill"), F.count(F.lit(1)), F.max("s_move")).first()
         d_sum, d_n, d_move = levels.agg(F.sum("difficulty"), F.count(F.lit(1)), F.max("d_move")).first()
         shift = _best_shift(s_sum or 0.0, s_n, d_sum or 0.0, d_n, rs)
-        if max(s_move or 0.0, d_move or 0.0, abs(shift)) <= rs.tolerance:
+        converged = max(s_move or 0.0, d_move or 0.0, abs(shift)) <= rs.tolerance
+        if converged:
             break
+    log.log(
+        logging.INFO if converged else logging.WARNING, "ratings %s after %d steps", "converged" if converged else "did not converge", done
+    )
 
     skills = skills.withColumn("skill", F.col("skill") - F.lit(shift))
     levels = levels.withColumn("difficulty", F.col("difficulty") - F.lit(shift))
     levels_out = levels.select(
-        *LEVEL, "difficulty", (F.lit(1.0) / F.sqrt(F.col("d_hess") + F.lit(rs.difficulty_l2))).alias("difficulty_se")
+        *item, "difficulty", (F.lit(1.0) / F.sqrt(F.col("d_hess") + F.lit(rs.difficulty_l2))).alias("difficulty_se")
     )
     accounts_out = skills.select(
         "account_id", "skill", (F.lit(1.0) / F.sqrt(F.col("s_hess") + F.lit(rs.skill_l2))).alias("skill_se")
     )
-    return RatingFit(levels=levels_out, accounts=accounts_out, cells=cells, iterations=done)
+    return RatingFit(levels=levels_out, accounts=accounts_out, cells=cells, iterations=done, converged=converged)
 
 
 def _best_shift(s_sum: float, s_n: int, d_sum: float, d_n: int, rs: RatingSettings) -> float:
@@ -242,6 +255,36 @@ def level_difficulty_rating(attempts: DataFrame, cfg: Settings = DEFAULT, rs: Ra
     ).orderBy(*LEVEL)
 
 
+def level_difficulty_drift(
+    attempts: DataFrame, attempt_sessions: DataFrame, session_clients: DataFrame, cfg: Settings = DEFAULT, rs: RatingSettings = DRIFT_RATING
+) -> DataFrame:
+    """Difficulty of each level in each client build, apart from player skill, and its change since the last build.
+
+    An account keeps one skill over all builds, so better players moving to a
+    new build do not make its levels look easier.  ``difficulty_odds`` is the
+    odds that a player of skill 0 fails; ``drift`` is its ratio to the level's
+    previous build (NULL for the first).  Anything but a win counts as a loss.
+    Attempts whose client build is unknown are left out.
+    """
+    item = [*LEVEL, "client_build"]
+    builds = attempt_sessions.join(session_clients.where(F.col("client_build").isNotNull()), "session_id").select("attempt_id", "client_build")
+    won = F.coalesce(F.col("attempt_result") == F.lit(cfg.win_result), F.lit(False)).cast("long")
+    outcomes = attempts.select("attempt_id", "account_id", *LEVEL, won.alias("won")).join(builds, "attempt_id")
+    partitions = int(attempts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fit = fit_ratings(outcome_cells(outcomes, partitions, item), rs, item=item)
+    counts = fit.cells.groupBy(*item).agg(F.sum("tries").alias("attempts"), F.count(F.lit(1)).alias("accounts"))
+    rated = counts.join(fit.levels, item).withColumn("difficulty_odds", F.exp("difficulty"))
+    by_build = Window.partitionBy(*LEVEL).orderBy("client_build")
+    return rated.select(
+        *item,
+        "attempts",
+        "accounts",
+        "difficulty_odds",
+        F.lag("client_build").over(by_build).alias("previous_build"),
+        (F.col("difficulty_odds") / F.lag("difficulty_odds").over(by_build)).alias("drift"),
+    )
+
+
 def account_skill_rating(attempts: DataFrame, cfg: Settings = DEFAULT, rs: RatingSettings = DEFAULT_RATING) -> DataFrame:
     """Per account: tries with a known outcome, wins, levels tried and fitted skill."""
     fit, cells = rate_levels_and_accounts(attempts, cfg, rs)

@@ -121,6 +121,16 @@ def fill_forward(
     )
 
 
+def running_total(df: DataFrame, key: str, order: Sequence[str], bucket: str, value: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the sum of ``value`` over each key's rows up to and including this one."""
+    inside = F.sum(value).over(_bucket_window(key, bucket, order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    summary = df.groupBy(key, bucket).agg(F.sum(value).alias("__rt_sum"))
+    summary = summary.select(key, bucket, F.coalesce(F.sum("__rt_sum").over(earlier), F.lit(0)).alias("__rt_carry"))
+    joined = df.withColumn("__rt_in", inside).join(summary, [key, bucket])
+    return joined.withColumn(out_col, F.col("__rt_in") + F.col("__rt_carry")).drop("__rt_in", "__rt_carry")
+
+
 def rank_descending(
     df: DataFrame,
     key: str,

@@ -21,7 +21,7 @@ spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retentionkit.config import DEFAULT, Settings
@@ -97,21 +97,19 @@ def adjust_session_duration(sessions: DataFrame, cfg: Settings = DEFAULT) -> Dat
     return kept.select(*CLEAN_COLUMNS, adj.cast("long").alias("adj_duration_sec"))
 
 
-def stitch_sessions(sessions: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
-    """One row per real play session, midnight continuations folded into their origin.
+def with_origin(sessions: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
+    """Session fragments with ``__origin``: the ``session_id`` of the real session each belongs to.
 
     A fragment continues its predecessor when the predecessor ended with
     ``split_reason`` and the gap is under ``max_gap_sec`` (negative gaps
-    included; a NULL end or reason means no continuation).  The origin gives
-    ``session_id``, ``user_id`` and start; the last fragment gives the end and
-    reason; durations and crashes are summed (NULL when all are NULL).
+    included; a NULL end or reason means no continuation).
     """
     marked = _with_predecessor(sessions, cfg)
     is_cont = F.coalesce(
         _split_rule("prev_end_reason", gap_seconds("prev_session_end_ts", "session_start_ts"), cfg), F.lit(False)
     )
     marked = marked.withColumn("__is_cont", is_cont)
-    marked = sequence.fill_forward(
+    return sequence.fill_forward(
         marked,
         "account_id",
         ORDER,
@@ -119,13 +117,29 @@ def stitch_sessions(sessions: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
         F.when(~F.col("__is_cont"), F.col("session_id")),
         "__origin",
     )
-    stitched = marked.groupBy("account_id", "__origin").agg(
+
+
+def stitch_sessions(sessions: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
+    """One row per real play session, midnight continuations folded into their origin."""
+    return fold_fragments(with_origin(sessions, cfg))
+
+
+def fold_fragments(fragments: DataFrame, *extra: Column) -> DataFrame:
+    """One row per real session from the rows of :func:`with_origin`, with any ``extra`` aggregates.
+
+    The origin gives ``session_id``, ``user_id`` and start; the last fragment
+    gives the end and reason; durations and crashes are summed (NULL when all
+    are NULL).
+    """
+    stitched = fragments.groupBy("account_id", "__origin").agg(
         F.min(F.struct("session_start_ts", "session_id", "user_id")).alias("first"),
         F.max(F.struct("session_start_ts", "session_id", "session_end_ts", "end_reason")).alias("last"),
         F.sum("session_duration_sec").alias("session_duration_sec"),
         F.sum(F.col("crash_count").cast("long")).alias("crash_count"),
         F.count(F.lit(1)).cast("int").alias("fragment_count"),
+        *extra,
     )
+    added = stitched.columns[7:]
     return stitched.select(
         F.col("first.session_id").alias("session_id"),
         "account_id",
@@ -136,6 +150,7 @@ def stitch_sessions(sessions: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
         F.col("session_duration_sec").cast("long").alias("session_duration_sec"),
         F.col("crash_count").cast("long").alias("crash_count"),
         "fragment_count",
+        *added,
     )
 
 

@@ -25,6 +25,7 @@ from retentionkit.operators import sessions as se
 from retentionkit.plans import analyses as an
 from retentionkit.plans import blocks as bl
 from retentionkit.plans import catalog
+from retentionkit.plans import investigations as iv
 from retentionkit.plans import reports as rp
 from retentionkit.sources import loaders, upsert
 from retentionkit.sources.tables import scan_table, table_path
@@ -269,6 +270,24 @@ def approx_daily_active_accounts(spark: SparkSession, tables_dir: str) -> DataFr
     return rp.approx_daily_active_accounts(scan_table(spark, tables_dir, "fact_user_sessions"))
 
 
+bottleneck_diagnosis = _report(iv.bottleneck_diagnosis)
+retention_change_decomposition = _report(iv.retention_change_decomposition)
+concurrent_play_audit = _report(iv.concurrent_play_audit)
+
+
+def retention_as_reported(spark: SparkSession, tables_dir: str) -> DataFrame:
+    accounts, raw = (scan_table(spark, tables_dir, name) for name in ("dim_accounts", "fact_user_sessions"))
+    return iv.retention_as_reported(accounts, raw, DEFAULT)
+
+
+def session_exit_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return iv.session_exit_points(_tables(spark, tables_dir), scan_table(spark, tables_dir, "fact_attempt_sessions"), DEFAULT)
+
+
+def crash_change_by_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return iv.crash_change_by_release(_tables(spark, tables_dir), scan_table(spark, tables_dir, "fact_session_clients"), DEFAULT)
+
+
 # One query per relational building block.
 
 
@@ -334,6 +353,11 @@ def level_difficulty_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ra.level_difficulty_rating(_tables(spark, tables_dir).attempts, DEFAULT)
 
 
+def level_difficulty_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    links, clients = (scan_table(spark, tables_dir, name) for name in ("fact_attempt_sessions", "fact_session_clients"))
+    return ra.level_difficulty_drift(_tables(spark, tables_dir).attempts, links, clients, DEFAULT)
+
+
 def account_skill_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ra.account_skill_rating(_tables(spark, tables_dir).attempts, DEFAULT)
 
@@ -380,6 +404,10 @@ def upsert_session_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert.upsert_by_ingest_date(spark, raw, _out(spark, "upsert_session_versions", tables_dir))
 
 
+def churn_risk_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ch.churn_risk_evaluation(_tables(spark, tables_dir), _out(spark, "churn_risk_evaluation", tables_dir), DEFAULT)
+
+
 def run_query_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.run_query_catalog(spark, tables_dir, _out(spark, "run_query_catalog", tables_dir), DEFAULT)
 

@@ -49,11 +49,17 @@ ATTEMPTS = T.StructType(
     ]
 )
 
+SESSION_CLIENTS = T.StructType([T.StructField("session_id", T.LongType()), T.StructField("client_build", T.LongType())])
+
+ATTEMPT_SESSIONS = T.StructType([T.StructField("attempt_id", T.LongType()), T.StructField("session_id", T.LongType())])
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "dim_accounts": ACCOUNTS,
     "dim_users": USERS,
     "fact_user_sessions": SESSIONS,
     "fact_stage_attempts": ATTEMPTS,
+    "fact_session_clients": SESSION_CLIENTS,
+    "fact_attempt_sessions": ATTEMPT_SESSIONS,
 }
 
 SESSION_COLUMNS = [f.name for f in SESSIONS.fields]

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["dim_accounts", "dim_users", "fact_user_sessions", "fact_stage_attempts"]
+TABLES = ["dim_accounts", "dim_users", "fact_user_sessions", "fact_stage_attempts", "fact_session_clients", "fact_attempt_sessions"]
 
 
 def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:
