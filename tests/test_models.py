@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -239,3 +239,58 @@ def test_churn_model_held_out_and_scores(spark, data_root):
     assert probs == sorted(probs, reverse=True)
     terms = [r.term for r in ch.churn_model_coefficients(t, cfg).collect()]
     assert terms == ["intercept", *ch.FEATURES]
+
+
+def test_difficulty_drift_reaches_the_unique_optimum(spark):
+    # Made-up attempts: 12 accounts, 2 levels, 2 builds; build 2 makes level 1 harder.
+    rng = np.random.default_rng(3)
+    rows, links, clients = [], [], [(1, 100), (2, 200), (3, None)]
+    for i in range(900):
+        account, level, build = int(rng.integers(12)), int(rng.integers(1, 3)), int(rng.integers(1, 4))
+        chance = 1 / (1 + np.exp(level - 1 + (build == 2 and level == 1) - account / 6))
+        rows.append((i, account, datetime(2026, 3, 1), 1, level, "WIN" if rng.random() < chance else [None, "win", "FAIL"][i % 3], 0, datetime(2026, 3, 1)))
+        links.append((i, build))
+    out = ra.level_difficulty_drift(
+        spark.createDataFrame(rows, schema.ATTEMPTS),
+        spark.createDataFrame(links, "attempt_id long, session_id long"),
+        spark.createDataFrame(clients, "session_id long, client_build long"),
+    ).collect()
+
+    used = [(r[1], 12 + 2 * (b - 1) + r[4] - 1, r[5] == "WIN") for r, (_, b) in zip(rows, links) if b != 3]
+    x = np.zeros((len(used), 16))
+    for i, (account, item, _) in enumerate(used):
+        x[i, account], x[i, item] = 1, -1
+    won, w = np.array([u[2] for u in used], float), np.zeros(16)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x @ w))
+        w += np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + np.eye(16), x.T @ (won - p) - w)
+    want = {(level, build): np.exp(w[12 + 2 * (build // 100 - 1) + level - 1]) for level in (1, 2) for build in (100, 200)}
+    assert {(r.level_id, r.client_build) for r in out} == set(want)
+    for r in out:
+        assert r.difficulty_odds == pytest.approx(want[r.level_id, r.client_build], rel=0.005)
+        assert r.previous_build == (100 if r.client_build == 200 else None)
+        assert r.attempts == sum(item == 12 + 2 * (r.client_build // 100 - 1) + r.level_id - 1 for _, item, _ in used)
+        if r.previous_build:
+            assert r.drift == pytest.approx(want[r.level_id, 200] / want[r.level_id, 100], rel=0.01)
+
+
+def test_evaluation_equals_pair_counts(spark):
+    # Made-up scores with ties; the second day has no retained account.
+    day = [(0.2, 0.0), (0.2, 1.0), (0.5, 0.0), (0.9, 1.0), (0.9, 0.0), (0.95, 1.0)]
+    rows = [(date(2026, 3, 1), c, p) for p, c in day] + [(date(2026, 3, 2), 1.0, 0.5)]
+    first, second = ch.evaluate_scores(spark.createDataFrame(rows, "first_login_day date, churned double, churn_probability double")).orderBy("cohort_date").collect()
+    pairs = [(p > q) + (p == q) / 2 for p, c in day if c for q, d in day if not d]
+    assert first.auc == pytest.approx(sum(pairs) / len(pairs))
+    assert (first.accounts, first.churned) == (6, 3) and first.calibration_ratio == pytest.approx(3 / 3.65)
+    assert second.auc is None and second.calibration_ratio == 2
+
+
+def test_churn_evaluation_keeps_earlier_figures(spark, data_root, tmp_path):
+    tables, history = load_game_tables(spark, os.path.join(data_root, "sf0.01")), str(tmp_path / "history")
+    first = ch.churn_risk_evaluation(tables, history).collect()
+    assert len(first) == 7 and sum(r.accounts * r.auc for r in first) / sum(r.accounts for r in first) > 0.55
+    assert sum(r.churned for r in first) == pytest.approx(sum(r.expected_churned for r in first), rel=0.1)
+    again = ch.churn_risk_evaluation(tables, history).collect()
+    assert sorted(r.cohort_date for r in again) == sorted(r.cohort_date for r in first)
+    saved = spark.read.parquet(history)
+    assert saved.count() == 14 and saved.select("model_id").distinct().count() == 1
