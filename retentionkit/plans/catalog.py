@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 
 from retentionkit.config import DEFAULT, Settings
 from retentionkit.plans import analyses as an
-from retentionkit.sources import loaders
-from retentionkit.sources.schema import ATTEMPT_COLUMNS, SESSION_COLUMNS
-from retentionkit.sources.tables import GameTables, distinct_attempts, latest_session_versions, read_parquet, scan_table, table_path
+from retentionkit.sources.curated import CuratedTables
+from retentionkit.sources.tables import table_path
 from retentionkit.spark import input_fingerprint, path_exists
 
 DEFAULT_CATALOG: list[tuple[str, str]] = [
@@ -46,35 +45,6 @@ def _complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
-def curate(spark: SparkSession, tables_dir: str, out_dir: str, by_date: bool = True) -> GameTables:
-    """Write (or reuse) curated sessions and attempts under ``out_dir`` and bundle the tables.
-
-    ``by_date`` writes the loaders' layout (partitioned by date, sorted by
-    time, for date-pruned reads); otherwise the curated rows are written as
-    they come out of the de-duplication, which is cheapest to write and to
-    scan whole.
-    """
-    cur = os.path.join(out_dir, "_curated")
-    if not _complete(spark, os.path.join(cur, "sessions")):
-        raw_sessions = scan_table(spark, tables_dir, "fact_user_sessions")
-        if by_date:
-            loaders.load_sessions(spark, raw_sessions, cur)
-        else:
-            latest_session_versions(raw_sessions).write.mode("overwrite").parquet(os.path.join(cur, "sessions"))
-    if not _complete(spark, os.path.join(cur, "attempts")):
-        raw_attempts = scan_table(spark, tables_dir, "fact_stage_attempts")
-        if by_date:
-            loaders.load_attempts(spark, raw_attempts, cur)
-        else:
-            distinct_attempts(raw_attempts).write.mode("overwrite").parquet(os.path.join(cur, "attempts"))
-    return GameTables(
-        accounts=scan_table(spark, tables_dir, "dim_accounts"),
-        users=scan_table(spark, tables_dir, "dim_users"),
-        sessions=read_parquet(spark, os.path.join(cur, "sessions")).select(*SESSION_COLUMNS),
-        attempts=read_parquet(spark, os.path.join(cur, "attempts")).select(*ATTEMPT_COLUMNS),
-    )
-
-
 def result_path(spark: SparkSession, tables_dir: str, out_dir: str, key: str, analysis: str, cfg: Settings = DEFAULT) -> str:
     """Folder of one result: it changes with the input files, the settings and the analysis."""
     settings = hashlib.sha1(repr(cfg).encode()).hexdigest()[:12]
@@ -83,7 +53,7 @@ def result_path(spark: SparkSession, tables_dir: str, out_dir: str, key: str, an
 
 def _input_version(spark: SparkSession, tables_dir: str) -> str:
     names = ("dim_accounts", "dim_users", "fact_user_sessions", "fact_stage_attempts")
-    return "input-" + input_fingerprint(spark, [table_path(tables_dir, n) for n in names])
+    return "input-" + input_fingerprint(spark, [table_path(spark, tables_dir, n) for n in names])
 
 
 def run_query_catalog(
@@ -99,7 +69,7 @@ def run_query_catalog(
     the written results, so they describe exactly what was stored.
     """
     entries = dict(catalog)
-    tables = curate(spark, tables_dir, os.path.join(out_dir, _input_version(spark, tables_dir)))
+    tables = CuratedTables(spark, tables_dir, os.path.join(out_dir, "_curated"))
     paths = {key: result_path(spark, tables_dir, out_dir, key, analysis, cfg) for key, analysis in entries.items()}
     cfg = an.chapter_from_bottleneck(tables, cfg)
     counts = []

@@ -27,24 +27,16 @@ from retentionkit.plans import blocks as bl
 from retentionkit.plans import catalog
 from retentionkit.plans import investigations as iv
 from retentionkit.plans import reports as rp
+from retentionkit.plans import sql_catalog
 from retentionkit.sources import loaders, upsert
+from retentionkit.sources.curated import CuratedTables
 from retentionkit.sources.tables import scan_table, table_path
-from retentionkit.spark import input_fingerprint, job_dir, source_key
+from retentionkit.spark import job_dir, source_key
 from retentionkit.streaming import jobs as sj
 
 
-def _tables(spark: SparkSession, tables_dir: str):
-    """The four tables, with the fact tables curated once per input version and read from Parquet.
-
-    The newest session versions and the distinct attempts are written under
-    the session's work folder, keyed by the input folder and a fingerprint
-    of its fact files, and reused by every later job on the same input.  A
-    query that uses the sessions in several branches then scans compact
-    Parquet in each, instead of repeating the de-duplication shuffle.
-    """
-    facts = [table_path(tables_dir, "fact_user_sessions"), table_path(tables_dir, "fact_stage_attempts")]
-    root = os.path.join(job_dir(spark, "curated"), source_key(tables_dir) + "-" + input_fingerprint(spark, facts))
-    return catalog.curate(spark, tables_dir, root, by_date=False)
+def _tables(spark: SparkSession, tables_dir: str) -> CuratedTables:
+    return CuratedTables(spark, tables_dir, os.path.join(job_dir(spark, "curated"), source_key(tables_dir)))
 
 
 def _run(fn, spark: SparkSession, tables_dir: str, cfg=DEFAULT) -> DataFrame:
@@ -380,22 +372,22 @@ def _out(spark: SparkSession, job: str, tables_dir: str) -> str:
 
 
 def load_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = spark.read.parquet(table_path(tables_dir, "dim_accounts"))
+    raw = spark.read.parquet(table_path(spark, tables_dir, "dim_accounts"))
     return loaders.load_accounts(spark, raw, _out(spark, "load_accounts", tables_dir))
 
 
 def load_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = spark.read.parquet(table_path(tables_dir, "dim_users"))
+    raw = spark.read.parquet(table_path(spark, tables_dir, "dim_users"))
     return loaders.load_users(spark, raw, _out(spark, "load_users", tables_dir))
 
 
 def load_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = spark.read.parquet(table_path(tables_dir, "fact_user_sessions"))
+    raw = spark.read.parquet(table_path(spark, tables_dir, "fact_user_sessions"))
     return loaders.load_sessions(spark, raw, _out(spark, "load_sessions", tables_dir))
 
 
 def load_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = spark.read.parquet(table_path(tables_dir, "fact_stage_attempts"))
+    raw = spark.read.parquet(table_path(spark, tables_dir, "fact_stage_attempts"))
     return loaders.load_attempts(spark, raw, _out(spark, "load_attempts", tables_dir))
 
 
@@ -412,6 +404,20 @@ def run_query_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.run_query_catalog(spark, tables_dir, _out(spark, "run_query_catalog", tables_dir), DEFAULT)
 
 
+EXAMPLE_STATEMENTS = [
+    ("tiers", "SELECT device_tier, count(*) AS users FROM dim_users GROUP BY device_tier"),
+    ("payers", "SELECT account_id FROM dim_accounts"),
+    ("levels", "SELECT DISTINCT chapter_id, level_id FROM core.fact_stage_attempts"),
+    ("payers", "SELECT account_id FROM dim_accounts WHERE is_paying_user_flag"),
+]
+
+
+def run_sql_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the example statements against the raw tables, attached as namespace ``core``."""
+    sql_catalog.attach_tables(spark, tables_dir, ("dim_accounts", "dim_users", "fact_stage_attempts"))
+    return sql_catalog.run_sql_catalog(spark, EXAMPLE_STATEMENTS, job_dir(spark, "run_sql_catalog", fresh=True))
+
+
 # Streaming jobs, reading the raw table files as their source.
 
 
@@ -420,36 +426,36 @@ def _stream_root(spark: SparkSession, job: str, tables_dir: str) -> str:
 
 
 def sessions_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    src = table_path(tables_dir, "fact_user_sessions")
+    src = table_path(spark, tables_dir, "fact_user_sessions")
     return sj.sessions_stream_ingest(spark, src, _stream_root(spark, "sessions_stream_ingest", tables_dir))
 
 
 def attempts_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    src = table_path(tables_dir, "fact_stage_attempts")
+    src = table_path(spark, tables_dir, "fact_stage_attempts")
     return sj.attempts_stream_ingest(spark, src, _stream_root(spark, "attempts_stream_ingest", tables_dir))
 
 
 def stream_level_win_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    src = table_path(tables_dir, "fact_stage_attempts")
+    src = table_path(spark, tables_dir, "fact_stage_attempts")
     return sj.stream_level_win_counts(spark, src, _stream_root(spark, "stream_level_win_counts", tables_dir))
 
 
 def stream_last_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    src = table_path(tables_dir, "fact_user_sessions")
+    src = table_path(spark, tables_dir, "fact_user_sessions")
     return sj.stream_last_activity(spark, src, _stream_root(spark, "stream_last_activity", tables_dir))
 
 
 def stream_daily_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    src = table_path(tables_dir, "fact_user_sessions")
+    src = table_path(spark, tables_dir, "fact_user_sessions")
     return sj.stream_daily_active_accounts(spark, src, _stream_root(spark, "stream_daily_active_accounts", tables_dir))
 
 
 def stream_hourly_crash_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    src = table_path(tables_dir, "fact_user_sessions")
+    src = table_path(spark, tables_dir, "fact_user_sessions")
     users = scan_table(spark, tables_dir, "dim_users")
     return sj.stream_hourly_crash_rate(spark, src, users, _stream_root(spark, "stream_hourly_crash_rate", tables_dir))
 
 
 def stream_session_stitching(spark: SparkSession, tables_dir: str) -> DataFrame:
-    src = table_path(tables_dir, "fact_user_sessions")
+    src = table_path(spark, tables_dir, "fact_user_sessions")
     return sj.stream_session_stitching(spark, src, _stream_root(spark, "stream_session_stitching", tables_dir))

@@ -9,15 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retentionkit.sources.schema import ATTEMPT_COLUMNS, RAW_SCHEMAS, SESSION_COLUMNS, check_schema
-from retentionkit.spark import input_fingerprint
+from retentionkit.spark import input_fingerprint, path_exists
 
 
-def table_path(location: str, name: str) -> str:
-    """Path of table ``name`` under ``location``: ``name.parquet`` if present, else ``name``."""
-    file_style = os.path.join(location, name + ".parquet")
-    if "://" not in location and not os.path.exists(file_style) and os.path.exists(os.path.join(location, name)):
-        return os.path.join(location, name)
-    return file_style
+def table_path(spark: SparkSession, location: str, name: str) -> str:
+    """Path of table ``name`` under ``location``, on any file system: ``name.parquet`` if present, else a folder ``name``."""
+    file_style, folder = os.path.join(location, name + ".parquet"), os.path.join(location, name)
+    return folder if not path_exists(spark, file_style) and path_exists(spark, folder) else file_style
 
 
 _INFERRED: dict[tuple[str, str], object] = {}
@@ -42,7 +40,7 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read-only scan of a named Parquet table, with its schema checked when it is known."""
-    df = read_parquet(spark, table_path(location, name))
+    df = read_parquet(spark, table_path(spark, location, name))
     if name in RAW_SCHEMAS:
         df = check_schema(df, RAW_SCHEMAS[name], name)
     return df

@@ -11,7 +11,9 @@ no such setting does it create a fresh private folder and register it.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -101,36 +103,38 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
+def first_complete(spark: SparkSession, folder: str) -> str | None:
+    """The first folder ``run-*`` under ``folder`` whose write has completed, if any."""
+    found = _glob(spark, folder, "/run-*/_SUCCESS")
+    return found[0].getPath().getParent().toString() if found else None
+
+
+def _glob(spark: SparkSession, path: str, pattern: str):
+    """Status of all files that match ``pattern`` below ``path``, sorted by name."""
+    jvm = spark.sparkContext._jvm
+    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    p = jvm.org.apache.hadoop.fs.Path(literal + pattern)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short hash of every file under ``paths``: name, size and modification time.
 
-    Listed through Hadoop's FileSystem on the driver (metadata only), so a
-    table that is rewritten or appended to gets a new fingerprint.
+    A table that is rewritten or appended to gets a new fingerprint.  Each
+    folder level is listed in one call, however many files it holds.
     """
-    import hashlib
-
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     digest = hashlib.sha1()
     for path in sorted(paths):
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        if not fs.exists(p):
-            digest.update(("missing:" + path).encode())
-            continue
-        files = fs.listFiles(p, True)
-        entries = []
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        for e in sorted(entries):
-            digest.update(e.encode())
+        digest.update(path.encode())
+        below = ""
+        while found := _glob(spark, path, below):
+            listing = spark.sparkContext._jvm.org.apache.commons.lang3.ArrayUtils.toString(found)
+            digest.update(re.sub(r"access_time=\d*", "", listing).encode())
+            below += "/*"
     return digest.hexdigest()[:12]
 
 
 def source_key(path: str) -> str:
     """A short stable name for an input folder, to keep outputs of different inputs apart."""
-    import hashlib
-
     whole = path if "://" in path or path.startswith("file:") else os.path.abspath(path)
     return hashlib.sha1(whole.encode()).hexdigest()[:12]
