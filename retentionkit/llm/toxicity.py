@@ -25,11 +25,18 @@ MAX_EXAMPLES = 20_000
 
 
 def features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For ranges of the texts: hashed features, and the position of the text of each."""
-    for hashes, text in word_hashes(texts, lower=True):
-        found, where = [hashes], [text]
+    """For ranges of the texts: hashed features, and the position of the text of each.
+
+    A text of several ranges also has the pairs that cross from one to the next.
+    """
+    hashes, text = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for new, of in word_hashes(texts, lower=True):
+        before = len(hashes[-2:])
+        hashes, text = np.concatenate([hashes[-2:], new]), np.concatenate([text[-2:], of])
+        found, where = [new], [of]
         for lag, salt in ((1, 0x9E3779B97F4A7C15), (2, 0xC2B2AE3D27D4EB4F)):
             near = np.flatnonzero(text[lag:] == text[:-lag])
+            near = near[near + lag >= before]
             found.append(mixed(hashes[near] * np.uint64(salt) + hashes[near + lag]))
             where.append(text[near])
         yield (np.concatenate(found) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64), np.concatenate(where)
@@ -99,11 +106,14 @@ def toxicity_score(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        w, total = weights.value, np.full(len(texts), float(weights.value[-1]))
+        w, total, seen = weights.value, np.full(len(texts), float(weights.value[-1])), np.zeros(0, np.int64)
         for feature, text in features(texts):
             some = np.flatnonzero(w[feature])
-            pair = np.unique((text[some] << FEATURE_BITS) | feature[some])
+            pair = np.setdiff1d((text[some] << FEATURE_BITS) | feature[some], seen)
             total += np.bincount(pair >> FEATURE_BITS, w[pair & ((1 << FEATURE_BITS) - 1)], len(texts))
+            # Only the last text of a range can go on in the next, where its features don't count again.
+            seen = np.concatenate([seen, pair])
+            seen = seen[seen >> FEATURE_BITS == seen.max(initial=0) >> FEATURE_BITS]
         return pa.array(sigmoid(total))
 
     return score("text")

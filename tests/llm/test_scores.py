@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from retentionkit.llm import jobs, piece_counts
+from retentionkit.llm import jobs, piece_counts, toxicity, wordbytes
 from retentionkit.llm.quality import quality_score
 from retentionkit.llm.tokens import read_tokenizer
 from retentionkit.llm.toxicity import toxicity_score
@@ -65,3 +65,21 @@ def test_odd_rows_get_a_score(spark, score):
         rows = docs.select(score(docs, some).alias("p")).collect()
         assert len(rows) == docs.count() and all(0 <= r.p <= 1 for r in rows)
     assert spark.createDataFrame([], SCHEMA).select(score(spark.createDataFrame([], SCHEMA), labels).alias("p")).count() == 0
+
+
+def test_toxic_features_do_not_depend_on_ranges(monkeypatch):
+    texts = pa.array(["one two three four five six seven eight nine ten " * 3, "short", None, "a b", " " * 90 + "c d" + " " * 90 + "e f"])
+    whole = toxicity.distinct_features(texts)
+    monkeypatch.setattr(wordbytes, "BYTES_AT_ONCE", 32)
+    assert [x.tolist() for x in toxicity.distinct_features(texts)] == [x.tolist() for x in whole]
+
+
+def test_a_long_text_gets_the_score_of_its_distinct_features(spark):
+    # Made up for the test: "vile" stands for toxic words, "kind" for others.
+    docs = spark.createDataFrame([(k, f"{'vile' if k % 2 else 'kind'} word{k}") for k in range(200)], "doc_id long, text string")
+    score = toxicity_score(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("label")))
+    unit, times = "kind day . ", 3 * wordbytes.BYTES_AT_ONCE // 11
+    texts = [(0, unit * 3), (1, unit * times), (2, "vile . " + unit * 3), (3, "vile . " + unit * times), (4, "kind")]
+    got = {r.doc_id: r.p for r in spark.createDataFrame(texts, "doc_id long, text string").coalesce(1).select("doc_id", score.alias("p")).collect()}
+    assert got[0] < 0.5 and got[0] < got[2]
+    assert got[1] == pytest.approx(got[0], rel=1e-9) and got[3] == pytest.approx(got[2], rel=1e-9) and got[4] == pytest.approx(got[0], rel=1e-9)
