@@ -97,6 +97,12 @@ class Router:
         """The ``n`` most probable parts of each vector, most probable first."""
         return np.argsort(-self._probabilities(self._inputs(vectors)), axis=1, kind="stable")[:, :n]
 
+    def visited(self, vectors: np.ndarray, held: np.ndarray, least: int) -> list[np.ndarray]:
+        """The ``visits`` most probable parts of each vector, and the next ones until they hold ``least`` ids, given how many each part holds."""
+        order = self.parts(vectors, len(held))
+        enough = (np.cumsum(held[order], axis=1) < least).sum(1) + 1
+        return [one[:n] for one, n in zip(order, np.maximum(enough, self.visits))]
+
 
 def as_matrix(vectors: pa.Array) -> np.ndarray:
     """A list column without nulls, whose lists have one length, as a matrix of doubles."""
@@ -125,9 +131,11 @@ def _rank(k: int):
     def rank(table: pa.Table) -> pa.Table:
         asked, stored = table.filter(table["is_query"]), table.filter(pc.invert(table["is_query"]))
         ids, v = stored["vec_id"].to_numpy(), as_matrix(stored["embedding"])
+        order = np.argsort(ids, kind="stable")
+        v, (ids, first) = v[order], np.unique(ids[order], return_index=True)
         out_q, out_v, out_d = [], [], []
         for one, vector in zip(asked["vec_id"].to_pylist(), as_matrix(asked["embedding"])) if len(ids) else ():
-            apart = np.sqrt(((v - vector) ** 2).sum(1))
+            apart = np.sqrt(np.minimum.reduceat(((v - vector) ** 2).sum(1), first))
             apart[ids == one] = np.inf
             near = np.flatnonzero(apart <= np.partition(apart, k - 1)[k - 1]) if k < len(ids) else np.arange(len(ids))
             near = near[np.lexsort((ids[near], apart[near]))][:k]
@@ -148,7 +156,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, recall
     Vectors that are null, all zero or not finite take no part, and all others
     need one length.  A repeated id counts once, with its smallest distance.
     A query visits its most probable parts, as many as gave ``recall`` on the
-    sample.  A part is divided into cells of about ``ROWS_PER_CELL`` rows by hash of the id, so
+    sample, and more where these hold fewer than ``k`` others.  A part is
+    divided into cells of about ``ROWS_PER_CELL`` rows by hash of the id, so
     equal vectors don't gather in one task; each cell returns its own ``k``
     nearest, and these are merged.
     """
@@ -159,18 +168,27 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, recall
     n_parts = max(1, min(64, min(n, SAMPLE_ROWS) // 150))
     router = fit_router(rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS), n_parts, recall) if n_parts > 1 else None
     shared = spark.sparkContext.broadcast(router)
-    n_visits, n_cells = router.visits if router else 1, n // (n_parts * ROWS_PER_CELL) + 1
-
-    def parts(how_many: int):
-        @F.arrow_udf("array<int>")
-        def of(embedding: pa.Array) -> pa.Array:
-            found = shared.value.parts(as_matrix(embedding), how_many) if shared.value else np.zeros((len(embedding), 1), int)
-            return pa.array(found.tolist(), pa.list_(pa.int32()))
-
-        return of
-
-    stored = rows.select("*", F.element_at(parts(1)("embedding"), 1).alias("part"), F.pmod(F.xxhash64("vec_id"), F.lit(n_cells)).alias("cell"), F.lit(False).alias("is_query"))
-    asked = rows.join(marked, "vec_id", "left_semi").select("*", F.explode(parts(n_visits)("embedding")).alias("part"))
+    n_cells = n // (n_parts * ROWS_PER_CELL) + 1
+
+    @F.arrow_udf("int")
+    def home(embedding: pa.Array) -> pa.Array:
+        return pa.array(shared.value.parts(as_matrix(embedding), 1)[:, 0] if shared.value else np.zeros(len(embedding), int), pa.int32())
+
+    placed = rows.select("*", home("embedding").alias("part"))
+    held = np.zeros(n_parts, np.int64)
+    if router:
+        # An id with vectors in several parts counts in one of them, so parts never seem to hold more ids than they do.
+        for part, count in placed.groupBy("vec_id").agg(F.min("part").alias("part")).groupBy("part").count().collect():
+            held[part] = count
+
+    @F.arrow_udf("array<int>")
+    def visited(embedding: pa.Array) -> pa.Array:
+        # One more than k, as the query's own id may be among them.
+        found = shared.value.visited(as_matrix(embedding), held, k + 1) if shared.value else np.zeros((len(embedding), 1), int)
+        return pa.array([one.tolist() for one in found], pa.list_(pa.int32()))
+
+    stored = placed.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(n_cells)).alias("cell"), F.lit(False).alias("is_query"))
+    asked = rows.join(marked, "vec_id", "left_semi").select("*", F.explode(visited("embedding")).alias("part"))
     asked = asked.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_cells - 1).cast("long"))).alias("cell"), F.lit(True).alias("is_query"))
     found = stored.unionByName(asked).groupBy("part", "cell").applyInArrow(_rank(k), "query_id long, vec_id long, score double")
     best = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")).groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(F.struct("score", "vec_id"))), 1, k).alias("near"))
