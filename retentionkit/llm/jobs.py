@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentionkit.llm import exact_dedup, mixing, neighbours, packing, piece_counts, quality, repeats, simhash, token_files, toxicity
+from retentionkit.llm import exact_dedup, language, mixing, neighbours, packing, piece_counts, quality, repeats, simhash, token_files, toxicity
 from retentionkit.llm.common import documents, held_out, job_labels
 from retentionkit.llm.tokens import read_tokenizer
 from retentionkit.spark import job_dir
@@ -69,6 +69,13 @@ def token_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, path)
 
 
+def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, its language, learned from three quarters of the documents that name one."""
+    docs = documents(spark, tables_dir)
+    found = language.identify_language(docs, language.example_texts(docs, ~held_out(4, 2)))
+    return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score", "accepted")
+
+
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors found for every hundredth vector id."""
     return neighbours.nearest_neighbours(spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet"), F.col("vec_id") % 100 == 0)
