@@ -61,6 +61,9 @@ def may_repeat(rows: DataFrame, column: str, n_rows: int) -> Callable[[str], Col
     return test
 
 
+ADDED = ("keep_id", "group_size", "kept", "text_sha256")
+
+
 def mark_copies(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` with what its exact copies decide.
 
@@ -69,8 +72,10 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     and id, exactly one of them stays.  A null id is smaller than any other.
 
     Adds ``keep_id`` (id of the row that stays), ``group_size``, ``kept`` and
-    ``text_sha256`` (lowercase hex).  An empty input gives an empty result.
+    ``text_sha256`` (lowercase hex), in place of input columns of these names in
+    any case.  An empty input gives an empty result.
     """
+    docs = docs.select(*(c for c in docs.columns if c.lower() not in ADDED))
     probe, sha, copy = hidden("probe"), "text_sha256", hidden("copy")
     hashed = docs.withColumn(probe, F.xxhash64(whole_text()))
     repeats = may_repeat(hashed, probe, docs.count())
@@ -84,10 +89,12 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     compared = numbered.join(groups, F.col(sha) == F.col(hidden("sha"))).withColumns(
         {"keep_id": F.col(hidden("keep")), "group_size": F.col(hidden("size")), "kept": F.col("doc_id").eqNullSafe(F.col(hidden("keep"))) & (F.col(copy) == 1)}
     )
-    names = [c for c in docs.columns if c not in ("keep_id", "group_size", "kept", sha)] + ["keep_id", "group_size", "kept", sha]
+    names = [*docs.columns, *ADDED]
     return single.select(names).unionByName(compared.select(names))
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """One row of each distinct text, with the columns of ``docs``."""
-    return mark_copies(docs).where("kept").select(docs.columns)
+    """One row of each distinct text, with the columns of ``docs``, whatever their names."""
+    aside = {c: hidden(f"own_{k}") for k, c in enumerate(docs.columns) if c.lower() in ADDED}
+    kept = mark_copies(docs.withColumnsRenamed(aside)).where("kept")
+    return kept.select(*(F.col(aside.get(c, c)).alias(c) for c in docs.columns))

@@ -69,12 +69,14 @@ def _planned(docs: DataFrame, share: float, weights: tuple[int, ...], most: int,
 def plan_mix(docs: DataFrame, share: float = 1.5, weights: tuple[int, ...] = (5, 2, 1), most: int = 2, seed: int = 0) -> DataFrame:
     """Every row of ``docs`` with ``size`` (words), ``source_size``, ``target``, ``copies`` and ``taken`` (words the mix takes).
 
-    No row is taken more than ``most`` times.  A source without words has
+    These replace input columns of the same name in any case.  A null text has
+    no words, rows that tie are ordered by id and text, and an empty table gives
+    no rows.  No row is taken more than ``most`` times.  A source without words has
     target 0 and nothing is taken.  The same rows give the same mix again.
     Rows are numbered within (source, size class, slot); the number of slots
     follows the number of rows, so no group outgrows a task.
     """
-    kept = [c for c in docs.columns if c not in ADDED]
+    kept = [c for c in docs.columns if c.lower() not in ADDED]
     return _planned(docs, share, weights, most, seed).select(*kept, *(F.col(hidden(c)).alias(c) for c in ADDED))
 
 

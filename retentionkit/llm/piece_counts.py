@@ -21,9 +21,6 @@ from tokenizers import Tokenizer
 from retentionkit.llm.tokens import MAX_KNOWN_WORDS, PLAIN_WORD, byte_letters
 from retentionkit.llm.wordbytes import LOWER, pieces, runs, text_buffer
 
-END = "\n"
-"""Stands for the end of a word; no byte-level vocabulary has this letter."""
-
 
 class LongestMatch:
     """Counts the pieces of a word when the longest vocabulary entry is taken again and again."""
@@ -73,21 +70,25 @@ class LongestMatch:
 
 
 class PieceCounter:
-    """Pieces of whole texts, with the tokenizer's own normalisation, words and vocabulary; each distinct word is counted once."""
+    """Pieces of whole texts, with the tokenizer's own normalisation, words and vocabulary; each distinct word is counted once.
+
+    An entry may stand anywhere in a word, whether or not it is one for the
+    word's end.  Otherwise greedy matching would often get stuck there.
+    """
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
         suffix = spec["model"]["end_of_word_suffix"]
-        self.match = LongestMatch([p[: -len(suffix)] + END if p.endswith(suffix) else p for p in spec["model"]["vocab"]])
+        self.match = LongestMatch(sorted({p.removesuffix(suffix) for p in spec["model"]["vocab"]} - {""}))
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.letters = str.maketrans({chr(b): letter for b, letter in byte_letters().items()})
         self.known: dict[int, int] = {}
 
     def word(self, word: bytes) -> int:
         if PLAIN_WORD.fullmatch(word):
-            return self.match.count(word.decode("latin-1").translate(self.letters) + END)
+            return self.match.count(word.decode("latin-1").translate(self.letters))
         text = self.tokenizer.normalizer.normalize_str(word.decode("utf-8", "replace"))
-        return sum(self.match.count(part + END) for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
+        return sum(self.match.count(part) for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """Pieces of each text; null counts as empty."""

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentionkit.llm.common import hidden, stored, whole_text
@@ -26,7 +26,8 @@ GRAM = 32
 SEGMENT = 1 << 21
 """Longer texts are searched in overlapping segments of so many bytes."""
 CROWDED = 2_000
-REGIONS_PER_SHARD = 20_000
+REGIONS_PER_SHARD = 3_000
+"""Regions compared at once, at about 30 KB of memory each."""
 LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -151,7 +152,10 @@ def repeated_places(texts: DataFrame, length: int) -> DataFrame:
     many = some.where(F.size("many") > 0).select(*key, "text", F.col("many").alias("places")).mapInArrow(_find_strings(length), "id long, print long, first long, anchor long, string long")
     many = stored(many)
     twice = many.groupBy("anchor", "string").count().where("count > 1").drop("count")
-    many = many.join(twice, ["anchor", "string"]).select(*key, "first", F.col("first").alias("last"))
+    many = many.join(twice, ["anchor", "string"]).select(*key, "first").distinct()
+    # Neighbouring places become one run, so a text gets an entry for each passage, not for each byte.
+    run = F.col("first") - F.row_number().over(Window.partitionBy(*key).orderBy("first"))
+    many = many.withColumn("run", run).groupBy(*key, "run").agg(F.min("first").alias("first"), F.max("first").alias("last")).drop("run")
     return same.unionByName(few).unionByName(many).groupBy(key).agg(F.collect_list(F.struct("first", "last")).alias("places"))
 
 

@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -97,3 +98,12 @@ def test_components_of_long_chains_and_hubs(spark):
     for part in (names[:301], names[400:900]):
         low = min(part)
         assert all(got.get(n, n) == low for n in part)
+
+
+@pytest.mark.parametrize("name", ["kept", "Kept", "Text_SHA256"])
+def test_dropping_copies_keeps_all_columns(spark, name):
+    docs = made_up_docs(spark, 40).withColumn(name, F.concat(F.lit("own "), "doc_id"))
+    kept = exact_dedup.drop_copies(docs)
+    assert kept.columns == docs.columns and kept.count() == docs.select(F.coalesce("text", F.lit(""))).distinct().count()
+    assert kept.where(~F.col(name).eqNullSafe(F.concat(F.lit("own "), "doc_id"))).isEmpty()
+    assert exact_dedup.mark_copies(docs).count() == docs.count()

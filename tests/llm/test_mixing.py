@@ -56,5 +56,7 @@ def test_clashing_names_and_no_rows(spark):
     docs = made_up_docs(spark, 60).selectExpr("*", "'x' as size", "'y' as target", "'z' as weight")
     mixed = mixing.mix_sources(docs)
     assert mixed.columns == docs.columns and {r.size for r in mixed.collect()} == {"x"}
+    other = docs.withColumnRenamed("size", "Size")
+    assert mixing.mix_sources(other).columns == other.columns and "Size" not in mixing.plan_mix(other).columns
     empty = spark.createDataFrame([], SCHEMA)
     assert mixing.plan_mix(empty).count() == 0 and mixing.mix_sources(empty).count() == 0

@@ -40,11 +40,13 @@ def test_automaton_matches_plain_longest_match():
 def test_counts_of_whole_texts():
     spec = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     counter = piece_counts.PieceCounter(spec)
-    vocabulary = {p.replace("</w>", piece_counts.END) for p in json.loads(spec)["model"]["vocab"]}
+    vocabulary = {p.replace("</w>", "") for p in json.loads(spec)["model"]["vocab"]}
     texts = ["The weather, isn't it?\nGood!!", "Überall naïveté 123", None, "", "<|endoftext|> " * 3, "x" * 5000]
     for text, got in zip(texts, counter.count(pa.array(texts, pa.string()))):
         words = counter.tokenizer.pre_tokenizer.pre_tokenize_str(counter.tokenizer.normalizer.normalize_str(text or ""))
-        assert got == sum(plain_count(w + piece_counts.END, vocabulary) for w, _ in words)
+        assert got == sum(plain_count(w, vocabulary) for w, _ in words)
+    # No word of known letters gets stuck at its end.
+    assert counter.count(pa.array(["x" * 2000]))[0] > 100
 
 
 @pytest.mark.parametrize("job, label, modulus, remainder, least", [(jobs.quality_scores, "quality", 3, 1, 0.97), (jobs.toxicity_scores, "toxic", 5, 0, 0.95)])
