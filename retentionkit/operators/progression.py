@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from retentionkit.config import DEFAULT, Settings
 from retentionkit.functions.expr import attempt_bin, bucket_of, calendar_day
 from retentionkit.operators import sequence
+from retentionkit.operators.joins import join_spread
 
 ATTEMPT_OUT = ["attempt_id", "account_id", "attempt_ts", "chapter_id", "level_id", "attempt_result", "revive_count"]
 
@@ -26,7 +27,7 @@ def is_win(cfg: Settings = DEFAULT):
 
 def attempts_up_to_last_day(attempts: DataFrame, churners: DataFrame) -> DataFrame:
     """Churners' attempts dated on or before their last active day (equi-join plus a residual bound)."""
-    joined = attempts.join(churners.select("account_id", "last_active_day"), "account_id", "inner")
+    joined = join_spread(attempts, churners.select("account_id", "last_active_day"), "account_id", "attempt_id")
     return joined.where(calendar_day("attempt_ts") <= F.col("last_active_day"))
 
 

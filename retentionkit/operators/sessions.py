@@ -30,6 +30,7 @@ from retentionkit.operators import sequence
 
 ORDER = ("session_start_ts", "session_id")
 BUCKET = "__ts_bucket"
+ORIGIN = "__origin"
 CLEAN_COLUMNS = [
     "session_id",
     "account_id",
@@ -52,6 +53,8 @@ def _split_rule(reason_col: str, gap, cfg: Settings):
 
 
 def _with_predecessor(sessions: DataFrame, cfg: Settings, next_cols=()) -> DataFrame:
+    if ORIGIN in sessions.columns:
+        return sessions
     b = _bucketed(sessions, cfg)
     return sequence.neighbours(
         b, "account_id", ORDER, BUCKET, prev=["end_reason", "session_end_ts"], next=list(next_cols)
@@ -82,11 +85,20 @@ def adjust_session_duration(sessions: DataFrame, cfg: Settings = DEFAULT) -> Dat
     ``next_kept`` starts under ``max_gap_sec`` after its end gets
     ``next_raw``'s duration added (NULL as 0).
     """
+    if ORIGIN in sessions.columns:
+        return _with_merged_duration(sessions.where(_kept_by_reference_rule(cfg)).withColumnRenamed("next_session_duration_sec", "next_raw_duration"), cfg)
     marked = _with_predecessor(sessions, cfg, next_cols=["session_duration_sec"])
     kept = marked.where(_kept_by_reference_rule(cfg)).select(
         *CLEAN_COLUMNS, F.col("next_session_duration_sec").alias("next_raw_duration"), BUCKET
     )
-    kept = sequence.neighbours(kept, "account_id", ORDER, BUCKET, next=["session_start_ts"], prefix_next="kept_next_")
+    return _with_merged_duration(_next_kept(kept), cfg)
+
+
+def _next_kept(kept: DataFrame) -> DataFrame:
+    return sequence.neighbours(kept, "account_id", ORDER, BUCKET, next=["session_start_ts"], prefix_next="kept_next_")
+
+
+def _with_merged_duration(kept: DataFrame, cfg: Settings) -> DataFrame:
     merge = (F.col("end_reason") == F.lit(cfg.split_reason)) & (
         gap_seconds("session_end_ts", "kept_next_session_start_ts") < F.lit(cfg.max_gap_sec)
     )
@@ -104,7 +116,12 @@ def with_origin(sessions: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     ``split_reason`` and the gap is under ``max_gap_sec`` (negative gaps
     included; a NULL end or reason means no continuation).
     """
-    marked = _with_predecessor(sessions, cfg)
+    if ORIGIN in sessions.columns:
+        return sessions
+    return _mark_origin(_with_predecessor(sessions, cfg), cfg)
+
+
+def _mark_origin(marked: DataFrame, cfg: Settings) -> DataFrame:
     is_cont = F.coalesce(
         _split_rule("prev_end_reason", gap_seconds("prev_session_end_ts", "session_start_ts"), cfg), F.lit(False)
     )
@@ -115,10 +132,25 @@ def with_origin(sessions: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
         ORDER,
         BUCKET,
         F.when(~F.col("__is_cont"), F.col("session_id")),
-        "__origin",
+        ORIGIN,
     )
 
 
+def link_sessions(sessions: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
+    """Session fragments with all that the functions of this module look up in their neighbours.
+
+    Adds the predecessor's end, the successor's duration, the start of the next
+    fragment that cleaning keeps (for fragments kept themselves), and the real
+    session each belongs to.  The other functions take such rows as they take
+    plain ones, and then need no window of their own.
+    """
+    marked = _with_predecessor(sessions, cfg, next_cols=["session_duration_sec"])
+    kept = _next_kept(marked.where(_kept_by_reference_rule(cfg)).select("account_id", *ORDER, BUCKET))
+    added = ["prev_end_reason", "prev_session_end_ts", "next_session_duration_sec", ORIGIN, "kept_next_session_start_ts"]
+    found = _mark_origin(marked, cfg).join(kept.select("session_id", "kept_next_session_start_ts"), "session_id", "left")
+    return found.select(*sessions.columns, *added)
+
+
 def stitch_sessions(sessions: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     """One row per real play session, midnight continuations folded into their origin."""
     return fold_fragments(with_origin(sessions, cfg))

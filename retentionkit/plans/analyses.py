@@ -83,7 +83,7 @@ def crash_rate_by_cohort_tier(t: GameTables, cfg: Settings = DEFAULT) -> DataFra
 
 def crash_rate_by_cohort_tier_stitched(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     """Crash diagnostics per cohort and tier over stitched real sessions."""
-    stitched = se.stitch_sessions(t.sessions, cfg)
+    stitched = se.stitch_sessions(t.linked_sessions(cfg), cfg)
     joined = stitched.join(t.users.select("user_id", "device_tier"), "user_id", "inner")
     return _crash_report(joined.select("session_id", "account_id", "crash_count", "device_tier"), t.accounts)
 
@@ -136,13 +136,13 @@ def pre_churn_session_frequency(t: GameTables, cfg: Settings = DEFAULT) -> DataF
     """Churners active on each day index 0..6 and their mean cleaned sessions that day."""
     if cfg.session_mode == "stitched":
         return pre_churn_session_frequency_stitched(t, cfg)
-    daily = se.daily_activity(se.clean_sessions(t.sessions, cfg), _churners(t, cfg), cfg, seconds_col="session_duration_sec")
+    daily = se.daily_activity(se.clean_sessions(t.linked_sessions(cfg), cfg), _churners(t, cfg), cfg, seconds_col="session_duration_sec")
     return _session_frequency(daily)
 
 
 def pre_churn_session_frequency_stitched(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     """Churners active on each day index 0..6 and their mean stitched sessions that day."""
-    daily = se.daily_activity(se.stitch_sessions(t.sessions, cfg), _churners(t, cfg), cfg, seconds_col="session_duration_sec")
+    daily = se.daily_activity(se.stitch_sessions(t.linked_sessions(cfg), cfg), _churners(t, cfg), cfg, seconds_col="session_duration_sec")
     return _session_frequency(daily)
 
 
@@ -266,13 +266,13 @@ def engagement_by_outcome(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     """
     if cfg.session_mode == "stitched":
         return engagement_by_outcome_stitched(t, cfg)
-    adjusted = se.adjust_session_duration(t.sessions, cfg)
+    adjusted = se.adjust_session_duration(t.linked_sessions(cfg), cfg)
     return _engagement(se.daily_activity(adjusted, _free_player_outcomes(t, cfg), cfg, seconds_col="adj_duration_sec"))
 
 
 def engagement_by_outcome_stitched(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     """Daily engagement of retained against churned free players on stitched real sessions."""
-    stitched = se.stitch_sessions(t.sessions, cfg)
+    stitched = se.stitch_sessions(t.linked_sessions(cfg), cfg)
     return _engagement(se.daily_activity(stitched, _free_player_outcomes(t, cfg), cfg, seconds_col="session_duration_sec"))
 
 

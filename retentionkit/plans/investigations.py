@@ -157,7 +157,7 @@ def session_exit_points(t: GameTables, attempt_sessions: DataFrame, cfg: Setting
     """
     last = F.max(F.struct("attempt_ts", "attempt_id", "chapter_id", "level_id", "attempt_result"))
     exits = t.attempts.join(attempt_sessions, "attempt_id").groupBy("session_id").agg(last.alias("last_attempt"))
-    fragments = se.with_origin(t.sessions, cfg).join(exits, "session_id", "left")
+    fragments = se.with_origin(t.linked_sessions(cfg), cfg).join(exits, "session_id", "left")
     played = se.fold_fragments(fragments, F.max("last_attempt").alias("exit"))
     played = played.withColumn(se.BUCKET, bucket_of("session_start_ts", cfg.order_bucket_seconds))
     played = sequence.neighbours(played, "account_id", se.ORDER, se.BUCKET, next=["session_start_ts"])
@@ -175,7 +175,7 @@ def session_exit_points(t: GameTables, attempt_sessions: DataFrame, cfg: Setting
 def crash_change_by_release(t: GameTables, session_clients: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     """Crash rate of the same accounts on the client build they left and the one they updated to."""
     builds = session_clients.where(F.col("client_build").isNotNull())
-    per_build = se.stitch_sessions(t.sessions, cfg).join(builds, "session_id").groupBy("account_id", "client_build").agg(
+    per_build = se.stitch_sessions(t.linked_sessions(cfg), cfg).join(builds, "session_id").groupBy("account_id", "client_build").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("crash_count") > 0).alias("crashed")
     )
     # One row per build an account has played.
@@ -197,7 +197,7 @@ def concurrent_play_audit(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     Each session adds one at its start and takes one away at its end; the
     running total over an account's timeline is the number of open sessions.
     """
-    played = se.stitch_sessions(t.sessions, cfg).where(F.col("session_end_ts") > F.col("session_start_ts"))
+    played = se.stitch_sessions(t.linked_sessions(cfg), cfg).where(F.col("session_end_ts") > F.col("session_start_ts"))
     edges = F.array(
         F.struct(F.col("session_start_ts").alias("at"), F.lit(1).alias("change"), F.lit(1).alias("started")),
         F.struct(F.col("session_end_ts").alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("started")),

@@ -259,7 +259,11 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_daily_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rp.approx_daily_active_accounts(scan_table(spark, tables_dir, "fact_user_sessions"))
+    return rp.approx_daily_active_accounts(_tables(spark, tables_dir).account_sketches())
+
+
+def trailing_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.trailing_active_accounts(_tables(spark, tables_dir).account_sketches())
 
 
 bottleneck_diagnosis = _report(iv.bottleneck_diagnosis)

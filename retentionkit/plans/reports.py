@@ -81,7 +81,7 @@ def account_profile(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     )
     touch = co.first_touch_attribution(t.sessions, t.users).select("account_id", "channel", "campaign_id")
     last = co.last_activity(t.sessions)
-    play = se.stitch_sessions(t.sessions, cfg).groupBy("account_id").agg(
+    play = se.stitch_sessions(t.linked_sessions(cfg), cfg).groupBy("account_id").agg(
         F.count(F.lit(1)).alias("sessions"), F.sum("session_duration_sec").alias("playtime_sec")
     )
     prog = t.attempts.groupBy("account_id").agg(
@@ -113,7 +113,7 @@ def account_profile(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
 
 
 def _stitched_with_tier(t: GameTables, cfg: Settings) -> DataFrame:
-    stitched = se.stitch_sessions(t.sessions, cfg)
+    stitched = se.stitch_sessions(t.linked_sessions(cfg), cfg)
     return stitched.join(t.users.select("user_id", "device_tier"), "user_id", "inner")
 
 
@@ -222,7 +222,7 @@ def attempts_to_first_clear(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame
 def last_session_crash_by_outcome(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     """Share of retained and churned accounts whose last real session ended in a crash."""
     outcomes = co.label_outcome(co.launch_cohorts(t.accounts, cfg), co.last_activity(t.sessions), cfg)
-    last = se.stitch_sessions(t.sessions, cfg).groupBy("account_id").agg(
+    last = se.stitch_sessions(t.linked_sessions(cfg), cfg).groupBy("account_id").agg(
         F.max(F.struct("session_start_ts", "session_id", "crash_count")).alias("last")
     )
     j = outcomes.select("account_id", "outcome").join(last, "account_id", "inner")
@@ -235,7 +235,7 @@ def last_session_crash_by_outcome(t: GameTables, cfg: Settings = DEFAULT) -> Dat
 def cohort_playtime_by_day(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     """Per launch-week cohort and day index 0..6: active accounts, mean stitched sessions and minutes."""
     cohorts = co.launch_cohorts(t.accounts, cfg)
-    daily = se.daily_activity(se.stitch_sessions(t.sessions, cfg), cohorts, cfg, seconds_col="session_duration_sec")
+    daily = se.daily_activity(se.stitch_sessions(t.linked_sessions(cfg), cfg), cohorts, cfg, seconds_col="session_duration_sec")
     out = daily.groupBy(F.col("first_login_day").alias("cohort_date"), "day_idx").agg(
         F.count(F.lit(1)).alias("active_accounts"),
         F.avg("sessions").alias("avg_sessions"),
@@ -347,15 +347,23 @@ def day_change_gap_profile(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     return n.groupBy(band.alias("gap_band")).agg(F.count(F.lit(1)).alias("fragments"))
 
 
-def approx_daily_active_accounts(raw_sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Daily active accounts from HyperLogLog++ sketches over every delivered session row.
+def approx_daily_active_accounts(sketches: DataFrame) -> DataFrame:
+    """Daily active accounts, read off one stored distinct-count sketch a day."""
+    return sketches.select("activity_date", F.hll_sketch_estimate("accounts").alias("approx_active_accounts"))
 
-    Sketches merge across partitions (and could be kept per day and merged
-    across days); the relative standard error is ``rsd``.
+
+def trailing_active_accounts(sketches: DataFrame) -> DataFrame:
+    """Distinct accounts active in the 7 and in the 30 days up to each day with a session.
+
+    Both come from merged daily sketches.  Each sketch is copied to the 30 days
+    whose month it is part of, so work grows with the days, not the sessions.
     """
-    return raw_sessions.groupBy(calendar_day("session_start_ts").alias("activity_date")).agg(
-        F.approx_count_distinct("account_id", rsd).cast("long").alias("approx_active_accounts")
+    days = sketches.select("activity_date")
+    spread = sketches.select(F.posexplode(F.sequence("activity_date", F.date_add("activity_date", 29))).alias("back", "activity_date"), "accounts")
+    spans = spread.join(days, "activity_date", "left_semi").groupBy("activity_date").agg(
+        F.hll_union_agg(F.when(F.col("back") < 7, F.col("accounts"))).alias("week"), F.hll_union_agg("accounts").alias("month")
     )
+    return spans.select("activity_date", F.hll_sketch_estimate("week").alias("weekly_accounts"), F.hll_sketch_estimate("month").alias("monthly_accounts"))
 
 
 def approx_session_duration_quantiles(t: GameTables, cfg: Settings = DEFAULT, accuracy: int = 10000) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from retentionkit.config import Settings
 from retentionkit.sources.schema import ATTEMPT_COLUMNS, RAW_SCHEMAS, SESSION_COLUMNS, check_schema
 from retentionkit.spark import input_fingerprint, path_exists
 
@@ -86,6 +87,10 @@ class GameTables:
     sessions: DataFrame
     attempts: DataFrame
 
+    def linked_sessions(self, cfg: Settings) -> DataFrame:
+        """Sessions as they are; operators that need their neighbours find them as they go."""
+        return self.sessions
+
 
 def load_game_tables(spark: SparkSession, location: str) -> GameTables:
     """Scan the raw tables under ``location`` and curate the two fact tables lazily."""

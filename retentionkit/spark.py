@@ -17,6 +17,7 @@ import re
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -134,6 +135,55 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return digest.hexdigest()[:12]
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Every data file at or under ``path`` with its size and modification time, in one listing a folder level."""
+    found, below = {}, ""
+    while level := _glob(spark, path, below):
+        listing = spark.sparkContext._jvm.org.apache.commons.lang3.ArrayUtils.toString(level)
+        for name, folder, size, changed in re.findall(r"path=(.*?); isDirectory=(\w+);(?: length=(\d+);.*?)? modification_time=(\d+)", listing):
+            if folder == "false" and os.path.basename(name)[0] not in "._":
+                found[name] = f"{size}-{changed}"
+        below += "/*"
+    return found
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder`` but hidden ones; none if it doesn't exist."""
+    return [n for n in (status.getPath().getName() for status in _glob(spark, folder, "/*") or ()) if n[0] not in "._"]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    stream = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Makes a small text file appear whole, in one step; false if there is one of that name already."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(conf)
+    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), "_draft-" + uuid.uuid4().hex)
+    stream = fs.create(draft)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    try:
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf)
+        context.rename(fs.makeQualified(draft), fs.makeQualified(target), spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0))
+        return True
+    except Py4JJavaError as error:
+        if not fs.exists(target):
+            raise error
+        fs.delete(draft, False)
+        return False
+
+
 def source_key(path: str) -> str:
     """A short stable name for an input folder, to keep outputs of different inputs apart."""
     whole = path if "://" in path or path.startswith("file:") else os.path.abspath(path)
