@@ -16,6 +16,7 @@ import hashlib
 import os
 from collections.abc import Iterable
 from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +47,9 @@ def _complete(spark: SparkSession, path: str) -> bool:
 
 
 def result_path(spark: SparkSession, tables_dir: str, out_dir: str, key: str, analysis: str, cfg: Settings = DEFAULT) -> str:
-    """Folder of one result: it changes with the input files, the settings and the analysis."""
+    """Folder of one result: it changes with the input files, the settings and the analysis. Any text can be a key."""
     settings = hashlib.sha1(repr(cfg).encode()).hexdigest()[:12]
-    return os.path.join(out_dir, _input_version(spark, tables_dir), key, f"{analysis}-{settings}")
+    return os.path.join(out_dir, _input_version(spark, tables_dir), "query-" + quote(key, safe=""), f"{analysis}-{settings}")
 
 
 def _input_version(spark: SparkSession, tables_dir: str) -> str:

@@ -15,7 +15,6 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retentionkit.spark import data_files, file_names, publish_text, read_text
