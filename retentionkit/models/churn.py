@@ -21,8 +21,10 @@ deviation of its feature.
 from __future__ import annotations
 
 import hashlib
+import os
 import uuid
 from dataclasses import dataclass, replace
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -38,7 +40,7 @@ from retentionkit.functions.expr import calendar_day, day_diff, safe_divide
 from retentionkit.operators import cohorts as co
 from retentionkit.operators import sequence
 from retentionkit.sources.tables import GameTables
-from retentionkit.spark import ensure_checkpoint_dir
+from retentionkit.spark import ensure_checkpoint_dir, file_names, publish_text, read_text
 
 FEATURES = [
     "sessions_3d",
@@ -57,13 +59,15 @@ FEATURES = [
 @dataclass(frozen=True)
 class ChurnModelSettings:
     """early_days: days of behaviour used; test_share: one account in this many is held out;
-    threshold: churn probability from which a scored account is listed as likely to churn."""
+    threshold: churn probability from which a scored account is listed as likely to churn;
+    max_model_age: days for which a saved model goes on scoring new accounts."""
 
     early_days: int = 3
     reg_param: float = 1e-3
     max_iter: int = 100
     test_share: int = 5
     threshold: float = 0.5
+    max_model_age: int = 28
 
 
 DEFAULT_CHURN_MODEL = ChurnModelSettings()
@@ -209,23 +213,46 @@ def churn_model_coefficients(t: GameTables, cfg: Settings = DEFAULT, cm: ChurnMo
     return df.withColumn("odds_ratio", F.exp("coefficient"))
 
 
-def churn_risk_scores(t: GameTables, cfg: Settings = DEFAULT, cm: ChurnModelSettings = DEFAULT_CHURN_MODEL) -> DataFrame:
+def trained_model(t: GameTables, models: str, cfg: Settings = DEFAULT, cm: ChurnModelSettings = DEFAULT_CHURN_MODEL) -> PipelineModel:
+    """The newest model saved under ``models`` with these settings, or a new one, saved there, if none is recent enough.
+
+    A model trained after ``as_of`` is not used, as it has seen the days to come.
+    """
+    spark = t.accounts.sparkSession
+    rules = hashlib.sha1(repr((cfg.horizon, cfg.win_result, replace(cm, threshold=0.0, max_model_age=0))).encode()).hexdigest()[:12]
+    folder = os.path.join(models, rules)
+    oldest, newest = (cfg.as_of - timedelta(days=cm.max_model_age)).isoformat(), cfg.as_of.isoformat()
+    usable = [name for name in file_names(spark, folder) if name.endswith(".txt") and oldest <= name.removesuffix(".txt") <= newest]
+    if usable:
+        return PipelineModel.load(os.path.join(folder, read_text(spark, os.path.join(folder, max(usable)))))
+    model, name = fit_churn_model(t, cfg, cm, held_out=False).model, f"model-{uuid.uuid4().hex[:12]}"
+    model.save(os.path.join(folder, name))
+    # The name appears once the model is complete, so no job loads half of one.
+    publish_text(spark, os.path.join(folder, f"{newest}.txt"), name)
+    return model
+
+
+def churn_risk_scores(
+    t: GameTables, models: str, cfg: Settings = DEFAULT, cm: ChurnModelSettings = DEFAULT_CHURN_MODEL
+) -> DataFrame:
     """Every recent free player (first login after the maturity limit, up to ``as_of``) with its churn probability.
 
     ``observed_days`` counts the early days already seen at ``as_of``.  A
     player seen for one day is scored by a model of first days, not as a
-    player who was idle on the next two.  Ordered from the highest risk.
+    player who was idle on the next two.  Models are kept under ``models`` and
+    trained only when needed, see :func:`trained_model`.  Ordered from the
+    highest risk.
     """
     observed = F.least(F.lit(cm.early_days), day_diff("first_login_day", F.lit(cfg.as_of)) + 1)
     scores = []
     for days in range(1, cm.early_days + 1):
-        fit = fit_churn_model(t, cfg, replace(cm, early_days=days), held_out=False)
-        recent = fit.features.withColumn("observed_days", observed).where(
+        seen = replace(cm, early_days=days)
+        recent = early_features(t, cfg, seen).withColumn("observed_days", observed).where(
             (F.col("first_login_day") > F.lit(cfg.mature_until))
             & (F.col("observed_days") == F.lit(days))
             & ~F.coalesce(F.col("is_paying_user_flag"), F.lit(False))
         )
-        scores.append(churn_probability(fit.model, recent))
+        scores.append(churn_probability(trained_model(t, models, cfg, seen), recent))
     return reduce(DataFrame.unionByName, scores).select(
         "account_id",
         "first_login_day",

@@ -365,7 +365,6 @@ def level_win_probability_model(spark: SparkSession, tables_dir: str) -> DataFra
 
 churn_risk_model = _report(ch.churn_risk_model)
 churn_model_coefficients = _report(ch.churn_model_coefficients)
-churn_risk_scores = _report(ch.churn_risk_scores)
 
 
 # Jobs that write tables under the session's work folder.
@@ -400,6 +399,10 @@ def upsert_session_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert.upsert_by_ingest_date(spark, raw, _out(spark, "upsert_session_versions", tables_dir))
 
 
+def churn_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ch.churn_risk_scores(_tables(spark, tables_dir), _out(spark, "churn-models", tables_dir), DEFAULT)
+
+
 def churn_risk_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ch.churn_risk_evaluation(_tables(spark, tables_dir), _out(spark, "churn_risk_evaluation", tables_dir), DEFAULT)
 

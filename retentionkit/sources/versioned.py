@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 from retentionkit.spark import data_files, file_names, publish_text, read_text
 
 Merge = Callable[[DataFrame], DataFrame]
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+"""Spark's folder name for rows whose part is null."""
 
 
 class VersionedTable:
@@ -67,7 +69,7 @@ class VersionedTable:
         touched = {}
         if parts:
             # One value for each part that the new rows touch.
-            found = {str(r.part) for r in rows.select(self.part.alias("part")).distinct().collect()}
+            found = {NO_VALUE if r.part is None else str(r.part) for r in rows.select(self.part.alias("part")).distinct().collect()}
             touched = {part: commit for part, commit in parts.items() if part in found}
         merged = merge(rows.unionByName(self.rows(touched)) if touched else rows)
         commit = uuid.uuid4().hex[:12]
@@ -75,7 +77,9 @@ class VersionedTable:
         # Rebalancing gives a small part one file and splits a large one.
         merged.withColumn("part", self.part).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
         written = {name.removeprefix("part="): commit for name in file_names(self.spark, folder) if name.startswith("part=")}
-        return publish_text(self.spark, self._entry_path(version + 1), json.dumps({"taken": taken, "parts": parts | written}))
+        # A touched part that the merge left without rows is gone.
+        parts = {part: held for part, held in parts.items() if part not in touched} | written
+        return publish_text(self.spark, self._entry_path(version + 1), json.dumps({"taken": taken, "parts": parts}))
 
     def take_in(self, source: str, scan: Callable[..., DataFrame], merge: Merge) -> int:
         """Brings the table up to the files under ``source`` and returns its version.
@@ -103,3 +107,14 @@ class VersionedTable:
             entry = self._entry(version)
             if entry["taken"].get("batch", -1) >= batch_id or self._publish(version, entry["parts"], rows, merge, {"batch": batch_id}):
                 return
+
+    def is_applied(self, increment: str) -> bool:
+        return increment in self._entry(self.version())["taken"]
+
+    def apply_increment(self, rows: DataFrame, merge: Merge, increment: str) -> None:
+        """Merges rows known by a name of their own, unless that name was merged before."""
+        while True:
+            version = self.version()
+            entry = self._entry(version)
+            if increment in entry["taken"] or self._publish(version, entry["parts"], rows, merge, entry["taken"] | {increment: ""}):
+                return

@@ -218,7 +218,7 @@ def test_churn_features_by_hand(spark):
     assert a4.mature is False
 
 
-def test_churn_model_held_out_and_scores(spark, data_root):
+def test_churn_model_held_out_and_scores(spark, data_root, tmp_path):
     t = load_game_tables(spark, os.path.join(data_root, "sf0.01"))
     cfg = Settings()
     summary = {r.split: r for r in ch.churn_risk_model(t, cfg).collect()}
@@ -228,7 +228,7 @@ def test_churn_model_held_out_and_scores(spark, data_root):
     ).count()
     assert summary["train"].accounts + summary["test"].accounts == mature
 
-    scores = ch.churn_risk_scores(t, cfg)
+    scores = ch.churn_risk_scores(t, str(tmp_path), cfg)
     recent_free = t.accounts.where(
         (F.to_date("first_login_date") > F.lit(cfg.mature_until))
         & (F.to_date("first_login_date") <= F.lit(cfg.as_of))
@@ -237,6 +237,17 @@ def test_churn_model_held_out_and_scores(spark, data_root):
     assert scores.count() == recent_free.count()
     probs = [r.churn_probability for r in scores.collect()]
     assert probs == sorted(probs, reverse=True)
+
+    # Saved models score the next day's players too; a day before their training needs others.
+    saved = sorted(tmp_path.glob("*/*.txt"))
+    assert len(saved) == ch.DEFAULT_CHURN_MODEL.early_days
+    again = ch.churn_risk_scores(t, str(tmp_path), cfg)
+    assert [r.churn_probability for r in again.collect()] == probs
+    ch.churn_risk_scores(t, str(tmp_path), cfg.with_(as_of=cfg.as_of + timedelta(days=1)))
+    assert sorted(tmp_path.glob("*/*.txt")) == saved
+    ch.trained_model(t, str(tmp_path), cfg.with_(as_of=cfg.as_of - timedelta(days=1)))
+    assert len(list(tmp_path.glob("*/*.txt"))) == len(saved) + 1
+
     terms = [r.term for r in ch.churn_model_coefficients(t, cfg).collect()]
     assert terms == ["intercept", *ch.FEATURES]
 
