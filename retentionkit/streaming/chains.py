@@ -1,9 +1,9 @@
 """Play sessions stitched from fragments as they arrive, with state kept for each account.
 
-An account's state holds the newest version of its fragments, one entry a day.
-New fragments change their own days; only chains that these days or their
+An account's state holds the newest version of its fragments, one entry a week.
+New fragments change their own weeks; only chains that these weeks or their
 neighbours hold a part of are followed again.  So a small batch costs what its
-own accounts have in a few days, and a late fragment still finds its place.
+own accounts have in a few weeks, and a late fragment still finds its place.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ STITCHED = (
 FRAGMENT = "struct<start: long, session_id: long, ingested: long, end: long, reason: string, seconds: long, crashes: long, user_id: long>"
 Session = Row(*(column.split()[0] for column in STITCHED.split(", ")))
 START, ID, INGESTED, END, REASON, SECONDS, CRASHES, USER = range(8)
-DAY = 86_400_000_000
+WEEK = 7 * 86_400_000_000
+WEEKS_HELD = 50
+"""Weeks of one account kept at hand while its rows are handled; others are read from the state again."""
 ROWS_AT_ONCE = 10_000
 """Arrivals of one account merged at once; more follow in further steps."""
 
@@ -51,22 +53,30 @@ class AccountChains(StatefulProcessor):
         self.split_reason, self.max_gap = split_reason, max_gap_micros
 
     def init(self, handle) -> None:
-        self.days = handle.getMapState("days", "day long", f"fragments array<{FRAGMENT}>")
+        self.weeks = handle.getMapState("weeks", "week long", f"fragments array<{FRAGMENT}>")
 
-    def _day(self, day: int) -> list[tuple]:
-        return [tuple(f) for f in self.days.getValue((day,))[0]]
+    def _hold(self, week: int, fragments: list[tuple]) -> list[tuple]:
+        if len(self.held) >= WEEKS_HELD:
+            self.held.clear()
+        self.held[week] = fragments
+        return fragments
+
+    def _week(self, week: int) -> list[tuple]:
+        return self.held[week] if week in self.held else self._hold(week, [tuple(f) for f in self.weeks.getValue((week,))[0]])
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        changed: set[int] = set()
+        self.held: dict[int, list[tuple]] = {}
+        known, changed = {k[0] for k in self.weeks.keys()}, set()
         while some := sorted((tuple(r)[1:] for r in islice(rows, ROWS_AT_ONCE)), key=lambda f: f[START]):
-            for day, arrived in groupby(some, key=lambda f: f[START] // DAY):
+            for week, arrived in groupby(some, key=lambda f: f[START] // WEEK):
                 newest: dict[int, tuple] = {}
-                for f in [*(self._day(day) if self.days.containsKey((day,)) else ()), *arrived]:
+                for f in [*(self._week(week) if week in known else ()), *arrived]:
                     if f[ID] not in newest or f[INGESTED] > newest[f[ID]][INGESTED]:
                         newest[f[ID]] = f
-                self.days.updateValue((day,), (sorted(newest.values(), key=lambda f: f[:INGESTED]),))
-                changed.add(day)
-        for chain in self._chains(changed):
+                self.weeks.updateValue((week,), (self._hold(week, sorted(newest.values(), key=lambda f: f[:INGESTED])),))
+                known.add(week)
+                changed.add(week)
+        for chain in self._chains(sorted(known), changed):
             first, last = chain[0], chain[-1]
             seconds, crashes = _total(f[SECONDS] for f in chain), _total(f[CRASHES] for f in chain)
             yield Session(first[ID], key[0], first[USER], first[START], last[END], last[REASON], seconds, crashes, len(chain))
@@ -76,19 +86,18 @@ class AccountChains(StatefulProcessor):
     def _continues(self, last: tuple, first: tuple) -> bool:
         return last[REASON] == self.split_reason and last[END] is not None and first[START] - last[END] < self.max_gap
 
-    def _chains(self, changed: set[int]) -> Iterator[list[tuple]]:
-        """All chains with a fragment in a changed day or in the active day before or after one, each once."""
-        days = sorted(k[0] for k in self.days.keys())
+    def _chains(self, weeks: list[int], changed: set[int]) -> Iterator[list[tuple]]:
+        """All chains with a fragment in a changed week or in the active week before or after one, each once."""
         done = 0
-        for i in (i for i, day in enumerate(days) if day in changed):
+        for i in (i for i, week in enumerate(weeks) if week in changed):
             if i + 2 <= done:
                 continue
             at = max(i - 1, done)
-            while at > done and self._continues(self._day(days[at - 1])[-1], self._day(days[at])[0]):
+            while at > done and self._continues(self._week(weeks[at - 1])[-1], self._week(weeks[at])[0]):
                 at -= 1
             chain: list[tuple] = []
-            while at < len(days):
-                fragments = self._day(days[at])
+            while at < len(weeks):
+                fragments = self._week(weeks[at])
                 if at > i + 1 and not self._continues(chain[-1], fragments[0]):
                     break
                 for f in fragments:
