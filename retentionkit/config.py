@@ -28,8 +28,9 @@ class Settings:
     session_mode: ``'reference'`` keeps the original cleaning rule (which drops
     each account's first session); ``'stitched'`` folds midnight continuations
     into their origin and is the better choice for real data.
-    order_bucket_seconds: width of the time buckets that split one account's
-    timeline across tasks in ordered (lag/lead/rank) computations, so a very
+    order_bucket_seconds / rows_per_split: ordered (lag/lead/rank) computations
+    split an account's timeline into spans of ``order_bucket_seconds``, and
+    spans with over ``rows_per_split`` rows further by the second, so a very
     active account never lands in a single task.
     """
 
@@ -49,7 +50,8 @@ class Settings:
     overflow_bin: str = "10+"
     top_k: int = 5
     session_mode: str = "reference"
-    order_bucket_seconds: int = 3600
+    order_bucket_seconds: int = 86400
+    rows_per_split: int = 1_000_000
 
     @property
     def mature_until(self) -> date:

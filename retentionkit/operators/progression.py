@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentionkit.config import DEFAULT, Settings
-from retentionkit.functions.expr import attempt_bin, bucket_of, calendar_day
+from retentionkit.functions.expr import attempt_bin, calendar_day
 from retentionkit.operators import sequence
 from retentionkit.operators.joins import join_spread
 
@@ -35,10 +35,12 @@ def attempts_before_drop(attempts: DataFrame, churners: DataFrame, cfg: Settings
     """Churners' attempts up to their last active day, ranked newest first (``rn`` 1..n).
 
     The join places an account's rows together; the repartition spreads them
-    by time bucket again before they are ranked.
+    by their place in the timeline again before they are ranked.
     """
     kept = attempts_up_to_last_day(attempts, churners).select(*ATTEMPT_OUT)
-    kept = kept.withColumn("__ts_bucket", bucket_of("attempt_ts", cfg.order_bucket_seconds)).repartition("account_id", "__ts_bucket")
+    crowded = sequence.crowded_spans(attempts, "account_id", "attempt_ts", cfg.order_bucket_seconds, cfg.rows_per_split)
+    kept = sequence.split_timelines(kept, crowded, "account_id", "attempt_ts", cfg.order_bucket_seconds, "__ts_bucket")
+    kept = kept.repartition("account_id", "__ts_bucket")
     ranked = sequence.rank_descending(kept, "account_id", ["attempt_ts", "attempt_id"], "__ts_bucket", "rn")
     return ranked.select(*ATTEMPT_OUT, "rn")
 

@@ -15,8 +15,8 @@ treatments are provided:
   keeps first sessions: one row per real play session.
 
 All ordered steps go through :mod:`retentionkit.operators.sequence`, which
-splits each account's timeline into time buckets so a very active account is
-spread over many tasks.
+splits each account's timeline by time and row count, so a very active account
+is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retentionkit.config import DEFAULT, Settings
-from retentionkit.functions.expr import bucket_of, calendar_day, day_diff, gap_seconds
+from retentionkit.functions.expr import calendar_day, day_diff, gap_seconds
 from retentionkit.operators import sequence
 
 ORDER = ("session_start_ts", "session_id")
@@ -43,8 +43,14 @@ CLEAN_COLUMNS = [
 ]
 
 
-def _bucketed(sessions: DataFrame, cfg: Settings) -> DataFrame:
-    return sessions.withColumn(BUCKET, bucket_of("session_start_ts", cfg.order_bucket_seconds))
+def split_by_start(sessions: DataFrame, cfg: Settings, counted: DataFrame | None = None, ts: str = "session_start_ts") -> DataFrame:
+    """Add ``BUCKET``, the part of its account's timeline that each row is in, for ordered steps.
+
+    Rows derived from sessions take the parts of those sessions, ``counted``.
+    """
+    counted = sessions if counted is None else counted
+    crowded = sequence.crowded_spans(counted, "account_id", "session_start_ts", cfg.order_bucket_seconds, cfg.rows_per_split)
+    return sequence.split_timelines(sessions, crowded, "account_id", ts, cfg.order_bucket_seconds, BUCKET)
 
 
 def _split_rule(reason_col: str, gap, cfg: Settings):
@@ -55,7 +61,7 @@ def _split_rule(reason_col: str, gap, cfg: Settings):
 def _with_predecessor(sessions: DataFrame, cfg: Settings, next_cols=()) -> DataFrame:
     if ORIGIN in sessions.columns:
         return sessions
-    b = _bucketed(sessions, cfg)
+    b = split_by_start(sessions, cfg)
     return sequence.neighbours(
         b, "account_id", ORDER, BUCKET, prev=["end_reason", "session_end_ts"], next=list(next_cols)
     )

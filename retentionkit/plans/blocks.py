@@ -32,7 +32,7 @@ from retentionkit.functions.expr import (
 from retentionkit.operators import cohorts as co
 from retentionkit.operators import progression as pr
 from retentionkit.operators import sequence
-from retentionkit.operators.sessions import BUCKET, ORDER, _bucketed
+from retentionkit.operators.sessions import BUCKET, ORDER, split_by_start
 from retentionkit.plans import analyses as an
 from retentionkit.sources.tables import GameTables
 
@@ -223,14 +223,14 @@ def window_last_row(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
 
 def window_lag(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     """Each fragment with the end reason and end time of the account's previous fragment."""
-    out = sequence.neighbours(_bucketed(t.sessions, cfg), "account_id", ORDER, BUCKET, prev=["end_reason", "session_end_ts"])
+    out = sequence.neighbours(split_by_start(t.sessions, cfg), "account_id", ORDER, BUCKET, prev=["end_reason", "session_end_ts"])
     return out.select("session_id", "account_id", "prev_end_reason", "prev_session_end_ts")
 
 
 def window_lead(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     """Each fragment with the start and stored duration of the account's next fragment."""
     out = sequence.neighbours(
-        _bucketed(t.sessions, cfg), "account_id", ORDER, BUCKET, next=["session_start_ts", "session_duration_sec"]
+        split_by_start(t.sessions, cfg), "account_id", ORDER, BUCKET, next=["session_start_ts", "session_duration_sec"]
     )
     return out.select("session_id", "account_id", "next_session_start_ts", "next_session_duration_sec")
 

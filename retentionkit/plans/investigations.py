@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentionkit.config import DEFAULT, Settings
-from retentionkit.functions.expr import bucket_of, calendar_day, gap_seconds, payer_label, percent, safe_divide
+from retentionkit.functions.expr import calendar_day, gap_seconds, payer_label, percent, safe_divide
 from retentionkit.operators import cohorts as co
 from retentionkit.operators import progression as pr
 from retentionkit.operators import sequence
@@ -159,7 +159,7 @@ def session_exit_points(t: GameTables, attempt_sessions: DataFrame, cfg: Setting
     exits = t.attempts.join(attempt_sessions, "attempt_id").groupBy("session_id").agg(last.alias("last_attempt"))
     fragments = se.with_origin(t.linked_sessions(cfg), cfg).join(exits, "session_id", "left")
     played = se.fold_fragments(fragments, F.max("last_attempt").alias("exit"))
-    played = played.withColumn(se.BUCKET, bucket_of("session_start_ts", cfg.order_bucket_seconds))
+    played = se.split_by_start(played, cfg, t.sessions)
     played = sequence.neighbours(played, "account_id", se.ORDER, se.BUCKET, next=["session_start_ts"])
     hours_away = gap_seconds("session_end_ts", "next_session_start_ts").cast("double") / 3600
     out = played.where(F.col("exit").isNotNull()).groupBy(
@@ -204,9 +204,10 @@ def concurrent_play_audit(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     )
     moments = played.select("account_id", F.inline(edges)).groupBy("account_id", "at").agg(
         F.sum("change").alias("change"), F.sum("started").alias("started")
-    ).withColumn("__bucket", bucket_of("at", cfg.order_bucket_seconds))
-    timeline = sequence.running_total(moments, "account_id", ["at"], "__bucket", "change", "open")
-    timeline = sequence.neighbours(timeline, "account_id", ["at"], "__bucket", next=["at"])
+    )
+    moments = se.split_by_start(moments, cfg, t.sessions, "at")
+    timeline = sequence.running_total(moments, "account_id", ["at"], se.BUCKET, "change", "open")
+    timeline = sequence.neighbours(timeline, "account_id", ["at"], se.BUCKET, next=["at"])
     seconds = gap_seconds("at", "next_at")
     out = timeline.groupBy("account_id").agg(
         F.sum("started").alias("sessions"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentionkit.config import DEFAULT, Settings
-from retentionkit.functions.expr import bucket_of, calendar_day, day_diff, gap_seconds, payer_label, percent, safe_divide
+from retentionkit.functions.expr import calendar_day, day_diff, gap_seconds, payer_label, percent, safe_divide
 from retentionkit.operators import cohorts as co
 from retentionkit.operators import progression as pr
 from retentionkit.operators import sequence
@@ -330,8 +330,7 @@ GAP_BANDS = "no_next unknown negative 0_1s 1_5s 5s_exact 5_60s 60s_plus".split()
 
 def day_change_gap_profile(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
     """Distribution of the gap from a midnight-split fragment to the account's next fragment."""
-    b = t.sessions.withColumn("__ts_bucket", bucket_of("session_start_ts", cfg.order_bucket_seconds))
-    n = sequence.neighbours(b, "account_id", se.ORDER, "__ts_bucket", next=["session_start_ts"])
+    n = sequence.neighbours(se.split_by_start(t.sessions, cfg), "account_id", se.ORDER, se.BUCKET, next=["session_start_ts"])
     n = n.where(F.col("end_reason") == F.lit(cfg.split_reason))
     gap = gap_seconds("session_end_ts", "next_session_start_ts")
     band = (

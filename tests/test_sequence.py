@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import datetime, timedelta
 
@@ -9,8 +10,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from retentionkit.config import Settings
 from retentionkit.functions.expr import bucket_of
 from retentionkit.operators import sequence
+from retentionkit.operators.progression import attempts_before_drop
+from retentionkit.operators.sessions import stitch_sessions
+from retentionkit.sources.tables import load_game_tables
 
 
 def _frame(spark, seed: int, n: int = 400):
@@ -61,3 +66,31 @@ def test_rank_descending_equals_row_number(spark, width):
     w = Window.partitionBy("k").orderBy(F.col("t").desc(), F.col("id").desc())
     want = df.select("id", F.row_number().over(w).alias("rn"))
     assert sorted(got.select("id", "rn").collect()) == sorted(want.collect())
+
+
+def test_crowded_time_is_split_by_row_count(spark):
+    # Account 0 has 6000 rows within ten minutes, 60 of them in one second; the others have a few a day.
+    busy = spark.range(6000).select(F.lit(0).cast("long").alias("k"), "id", F.when(F.col("id") < 60, 5).otherwise(F.col("id") % 600).alias("s"))
+    calm = spark.range(6000, 6100).select((F.col("id") % 20).alias("k"), "id", ((F.col("id") - 6000) * 7200).alias("s"))
+    df = busy.unionByName(calm).select("k", "id", F.expr("timestamp_ntz'2026-03-01 00:00:00' + make_interval(0, 0, 0, 0, 0, 0, s)").alias("t"), (F.col("id") % 9).alias("v"))
+    crowded = sequence.crowded_spans(df, "k", "t", 86400, 200)
+    assert [r.k for r in crowded.collect()] == [0]
+    split = sequence.split_timelines(df, crowded, "k", "t", 86400, "b")
+    assert sorted(split.columns) == sorted([*df.columns, "b"]) and split.count() == df.count()
+    parts = split.groupBy("k", "b").agg(F.count("*").alias("n"), F.min("t").alias("first"), F.max("t").alias("last")).orderBy("k", "b").collect()
+    assert max(p.n for p in parts) <= 200
+    assert 30 <= sum(p.k == 0 for p in parts) <= 80
+    for a, b in zip(parts, parts[1:]):
+        assert a.k != b.k or a.last < b.first
+    got = sequence.neighbours(split, "k", ["t", "id"], "b", prev=["v"], next=["id"]).select("id", "prev_v", "next_id")
+    w = Window.partitionBy("k").orderBy("t", "id")
+    assert sorted(got.collect(), key=lambda r: r.id) == df.select("id", F.lag("v").over(w), F.lead("id").over(w)).orderBy("id").collect()
+
+
+def test_results_do_not_depend_on_the_splits(spark, data_root):
+    t = load_game_tables(spark, os.path.join(data_root, "sf0.001"))
+    churners = t.sessions.groupBy("account_id").agg(F.to_date(F.max("session_start_ts")).alias("last_active_day"))
+    whole, fine = Settings(order_bucket_seconds=10**9), Settings(rows_per_split=4)
+    for run in (lambda cfg: stitch_sessions(t.sessions, cfg), lambda cfg: attempts_before_drop(t.attempts, churners, cfg)):
+        a, b = run(whole), run(fine)
+        assert a.count() > 0 and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
