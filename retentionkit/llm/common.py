@@ -51,10 +51,11 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """``label`` and ``text`` of at most ``most`` labelled documents, the first by hash of their id.
+    """``label``, ``text`` and ``place`` of at most ``most`` labelled documents, the first by hash of their id.
 
     The labels are cut to that number before they are joined, so what is
-    broadcast has a fixed bound.
+    broadcast has a fixed bound.  Rows come in any order; sorted by ``place``
+    and ``label`` they are always in the same one.
     """
     chosen = labels.where("doc_id is not null and label is not null").orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id", "label").limit(most)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text").limit(most)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text", F.xxhash64("doc_id", "text").alias("place")).limit(most)

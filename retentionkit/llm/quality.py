@@ -54,13 +54,14 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
         total = np.zeros(BUCKETS * DIMENSIONS)
         for batch in batches:
             total += neighbour_sums(batch["text"])
-        yield pa.RecordBatch.from_pydict({"sums": [total.astype(np.float32).tobytes()]})
+        # Whole numbers, so their sum is the same in any order.
+        yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
 
     def plus(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return a + b
 
-    sums = docs.select("text").mapInArrow(add_up, "sums binary").rdd.map(lambda r: np.frombuffer(r.sums, np.float32))
-    table = sums.treeAggregate(np.zeros(BUCKETS * DIMENSIONS, np.float32), plus, plus).reshape(BUCKETS, DIMENSIONS).astype(np.float64)
+    sums = docs.select("text").mapInArrow(add_up, "sums binary").rdd.map(lambda r: np.frombuffer(r.sums))
+    table = sums.treeAggregate(np.zeros(BUCKETS * DIMENSIONS), plus, plus).reshape(BUCKETS, DIMENSIONS)
     return (table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
@@ -142,7 +143,8 @@ def quality_score(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EX
     def pool(texts: pa.Array) -> pa.Array:
         return pa.array(list(pooled(texts, vectors.value)), pa.list_(pa.float64()))
 
-    found = labelled_sample(docs, labels, max_examples).select("label", pool("text").alias("x")).toArrow()
+    found = labelled_sample(docs, labels, max_examples).select("label", pool("text").alias("x"), "place").toArrow()
+    found = found.sort_by([("place", "ascending"), ("label", "ascending")])
     y = found["label"].to_numpy().astype(float)
     if len(set(y)) < 2:
         return F.lit(float(y.mean()) if len(y) else 0.5)

@@ -75,13 +75,15 @@ def fit(sample: DataFrame, epochs: int = 3) -> np.ndarray:
     """Weights (bias last) from ``label`` and ``text`` of a bounded sample, learned in one task."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, examples, labels = Ftrl(), [], []
+        model, examples, labels, places = Ftrl(), [], [], []
         for batch in batches:
             found, bounds = distinct_features(batch["text"])
             examples += [found[a:b] for a, b in zip(bounds, bounds[1:])]
             labels += batch["label"].to_pylist()
+            places += batch["place"].to_pylist()
+        same = np.lexsort((labels, places))
         for epoch in range(epochs):
-            order = np.random.default_rng(epoch).permutation(len(labels))
+            order = same[np.random.default_rng(epoch).permutation(len(labels))]
             for k in range(0, len(order), 32):
                 some = order[k : k + 32]
                 model.learn([examples[i] for i in some], np.array([labels[i] for i in some]))
@@ -89,7 +91,7 @@ def fit(sample: DataFrame, epochs: int = 3) -> np.ndarray:
         at = np.flatnonzero(w)
         yield pa.RecordBatch.from_pydict({"feature": at, "weight": w[at]})
 
-    found = sample.select(F.col("label").cast("int"), "text").coalesce(1).mapInArrow(learn, "feature long, weight double").toArrow()
+    found = sample.select(F.col("label").cast("int"), "text", "place").coalesce(1).mapInArrow(learn, "feature long, weight double").toArrow()
     weights = np.zeros((1 << FEATURE_BITS) + 1, np.float32)
     weights[found["feature"].to_numpy()] = found["weight"].to_numpy()
     return weights
