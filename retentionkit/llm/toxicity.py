@@ -71,14 +71,22 @@ class Ftrl:
         self.n[at] += g2
 
 
+def packed_features(texts: pa.Array) -> pa.Array:
+    """The distinct features of each text, as the bytes of 32-bit numbers."""
+    found, bounds = distinct_features(texts)
+    return pa.array([found[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
+
+
 def fit(sample: DataFrame, epochs: int = 3) -> np.ndarray:
-    """Weights (bias last) from ``label`` and ``text`` of a bounded sample, learned in one task."""
+    """Weights (bias last) from ``label`` and ``text`` of a bounded sample.
+
+    All tasks turn texts into features; one task learns from these.
+    """
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, examples, labels, places = Ftrl(), [], [], []
         for batch in batches:
-            found, bounds = distinct_features(batch["text"])
-            examples += [found[a:b] for a, b in zip(bounds, bounds[1:])]
+            examples += [np.frombuffer(f, np.int32) for f in batch["features"].to_pylist()]
             labels += batch["label"].to_pylist()
             places += batch["place"].to_pylist()
         same = np.lexsort((labels, places))
@@ -91,7 +99,8 @@ def fit(sample: DataFrame, epochs: int = 3) -> np.ndarray:
         at = np.flatnonzero(w)
         yield pa.RecordBatch.from_pydict({"feature": at, "weight": w[at]})
 
-    found = sample.select(F.col("label").cast("int"), "text", "place").coalesce(1).mapInArrow(learn, "feature long, weight double").toArrow()
+    features_of = F.arrow_udf(packed_features, "binary")
+    found = sample.select(F.col("label").cast("int"), features_of("text").alias("features"), "place").coalesce(1).mapInArrow(learn, "feature long, weight double").toArrow()
     weights = np.zeros((1 << FEATURE_BITS) + 1, np.float32)
     weights[found["feature"].to_numpy()] = found["weight"].to_numpy()
     return weights
