@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from retentionkit.config import DEFAULT
 from retentionkit.operators import sessions as se
 from retentionkit.plans import analyses as an
 from retentionkit.plans.reports import trailing_active_accounts
+from retentionkit.sources import versioned
 from retentionkit.sources.curated import CuratedTables
 from retentionkit.sources.tables import latest_session_versions, load_game_tables, scan_table
 from retentionkit.spark import publish_text, read_text
@@ -89,3 +92,21 @@ def test_stored_neighbours_give_the_same_results(spark, data_root, tmp_path):
         assert same(fn(linked, DEFAULT), fn(plain.sessions, DEFAULT)), fn.__name__
     found = an.engagement_by_outcome(curated, DEFAULT)
     assert 2 * exchanges(found) <= exchanges(an.engagement_by_outcome(plain, DEFAULT))
+
+
+def test_rows_with_a_key_move_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "ROWS_PER_TASK", 100)
+    # Two of three rows are of one day, some days are unknown, and every other row came twice.
+    day = F.expr("case when id % 3 > 0 then date '2026-03-01' when id % 30 > 0 then date_add(date '2026-03-02', cast(id % 7 as int)) end")
+    once = spark.range(3_000).select("id", day.alias("day"))
+    rows = once.union(once.where("id % 2 = 0"))
+    table = versioned.VersionedTable(spark, str(tmp_path / "t"), once.schema, F.col("day"), key="id")
+    merged = table._dealt(rows).distinct()
+    assert merged._jdf.queryExecution().executedPlan().toString().count(" Exchange ") == 1
+    sizes = [r["count"] for r in table._dealt(rows).groupBy("task").count().collect()]
+    assert len(sizes) == 45 and max(sizes) < 200
+    table.apply_increment(rows.where("id < 2000"), DataFrame.distinct, "a")
+    table.apply_increment(rows.where("id >= 1500"), DataFrame.distinct, "b")
+    assert same(table.read(), once) and len(table.parts(2)) == 9
+    table.apply_increment(rows.limit(0), DataFrame.distinct, "c")
+    assert same(table.read(), once)
