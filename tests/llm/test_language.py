@@ -75,6 +75,26 @@ def test_ngrams_do_not_depend_on_ranges(monkeypatch):
         assert all_grams() == whole
 
 
+@pytest.mark.parametrize(("cells", "divided"), [(language.CELLS, False), (100_000, True)])
+def test_every_ngram_counts(spark, monkeypatch, cells, divided):
+    monkeypatch.setattr(language, "CELLS", cells)
+    # Invented words of random letters, so that nearly every n-gram is a new one.
+    r = random.Random(5)
+    rows = [(k, "".join(r.choices("abcdefghijklmnopqrstuvwxyzäöüéèà ", k=400)), "xy"[k % 2]) for k in range(300)]
+    examples = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    learned = language.learn_languages(examples)
+    assert (len(learned.pieces) > 1) == divided
+    counted = examples.where(F.pmod(F.xxhash64("doc_id"), F.lit(50)) != 0).collect()
+    counts = [Counter(k for keys, _ in ngrams([d.text for d in counted if d.lang == lang]) for k in keys.tolist()) for lang in "xy"]
+    every = sorted(set(counts[0]) | set(counts[1]))
+    whole = LanguageModels(["x", "y"], np.array(every, np.uint64), np.array([[c[g] for c in counts] for g in every]))
+    texts = [text for _, text, _ in rows[:40]] + ["Ωmega abc", "", None, "12", rows[0][1]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [d.nats for d in learned.with_nats(docs, "nats").orderBy("doc_id").collect()]
+    for nats, letters, found in zip(*whole.nats(texts), got):
+        assert found == (pytest.approx(nats.tolist(), rel=1e-6) if letters else None)
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     got = jobs.text_languages(spark, folder).join(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang"), "doc_id")
