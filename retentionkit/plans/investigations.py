@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentionkit.config import DEFAULT, Settings
@@ -196,23 +196,45 @@ def concurrent_play_audit(t: GameTables, cfg: Settings = DEFAULT) -> DataFrame:
 
     Each session adds one at its start and takes one away at its end; the
     running total over an account's timeline is the number of open sessions.
+    Each part of a timeline is first summed up by how far the total lies above
+    its start, so the parts meet as a few rows.
     """
     played = se.stitch_sessions(t.linked_sessions(cfg), cfg).where(F.col("session_end_ts") > F.col("session_start_ts"))
     edges = F.array(
         F.struct(F.col("session_start_ts").alias("at"), F.lit(1).alias("change"), F.lit(1).alias("started")),
         F.struct(F.col("session_end_ts").alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("started")),
     )
-    moments = played.select("account_id", F.inline(edges)).groupBy("account_id", "at").agg(
-        F.sum("change").alias("change"), F.sum("started").alias("started")
+    part = ["account_id", se.BUCKET]
+    moments = se.split_by_start(played.select("account_id", F.inline(edges)), cfg, t.sessions, "at")
+    # Moved by part once; all that follows up to the levels stays in place.
+    moments = moments.repartition(*part).groupBy(*part, "at").agg(F.sum("change").alias("change"), F.sum("started").alias("started"))
+    timeline = Window.partitionBy(*part).orderBy("at")
+    moments = moments.withColumns({"rise": F.sum("change").over(timeline), "next_at": F.lead("at").over(timeline)})
+    levels = moments.groupBy(*part, "rise").agg(
+        F.sum(gap_seconds("at", "next_at")).alias("seconds"),
+        F.sum("change").alias("change"),
+        F.sum("started").alias("started"),
+        F.min("at").alias("first"),
+        F.max("at").alias("last"),
     )
-    moments = se.split_by_start(moments, cfg, t.sessions, "at")
-    timeline = sequence.running_total(moments, "account_id", ["at"], se.BUCKET, "change", "open")
-    timeline = sequence.neighbours(timeline, "account_id", ["at"], se.BUCKET, next=["at"])
-    seconds = gap_seconds("at", "next_at")
-    out = timeline.groupBy("account_id").agg(
+    parts = Window.partitionBy("account_id").orderBy(se.BUCKET)
+    earlier, own = parts.rangeBetween(Window.unboundedPreceding, -1), parts.rangeBetween(0, 0)
+    levels = levels.withColumns(
+        {
+            "before": F.coalesce(F.sum("change").over(earlier), F.lit(0)),
+            # The time between two parts, on the row that has the start of the later one.
+            "between": F.when(F.col("first") == F.min("first").over(own), gap_seconds(F.max("last").over(earlier), "first")),
+        }
+    ).withColumn("open", F.col("before") + F.col("rise"))
+
+    def seconds(least: int) -> Column:
+        inside, between = F.when(F.col("open") >= least, F.col("seconds")), F.when(F.col("before") >= least, F.col("between"))
+        return F.sum(F.coalesce(inside, F.lit(0)) + F.coalesce(between, F.lit(0))).cast("double")
+
+    out = levels.groupBy("account_id").agg(
         F.sum("started").alias("sessions"),
         F.max("open").alias("peak_sessions"),
-        F.sum(F.when(F.col("open") >= 1, seconds)).cast("double").alias("played_sec"),
-        F.sum(F.when(F.col("open") >= 2, seconds)).cast("double").alias("overlapped_sec"),
+        seconds(1).alias("played_sec"),
+        seconds(2).alias("overlapped_sec"),
     )
     return out.where(F.col("peak_sessions") >= 2)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
@@ -15,6 +17,7 @@ from retentionkit.functions.expr import bucket_of
 from retentionkit.operators import sequence
 from retentionkit.operators.progression import attempts_before_drop
 from retentionkit.operators.sessions import stitch_sessions
+from retentionkit.plans.investigations import concurrent_play_audit
 from retentionkit.sources.tables import load_game_tables
 
 
@@ -82,6 +85,8 @@ def test_crowded_time_is_split_by_row_count(spark):
     assert 30 <= sum(p.k == 0 for p in parts) <= 80
     for a, b in zip(parts, parts[1:]):
         assert a.k != b.k or a.last < b.first
+    # Accounts with few rows stay whole, however many days they play.
+    assert all(n == 1 for k, n in Counter(p.k for p in parts).items() if k)
     got = sequence.neighbours(split, "k", ["t", "id"], "b", prev=["v"], next=["id"]).select("id", "prev_v", "next_id")
     w = Window.partitionBy("k").orderBy("t", "id")
     assert sorted(got.collect(), key=lambda r: r.id) == df.select("id", F.lag("v").over(w), F.lead("id").over(w)).orderBy("id").collect()
@@ -90,7 +95,9 @@ def test_crowded_time_is_split_by_row_count(spark):
 def test_results_do_not_depend_on_the_splits(spark, data_root):
     t = load_game_tables(spark, os.path.join(data_root, "sf0.001"))
     churners = t.sessions.groupBy("account_id").agg(F.to_date(F.max("session_start_ts")).alias("last_active_day"))
+    # Made up for this test: every session lasts a day longer, so that many are open at once.
+    overlapping = replace(t, sessions=t.sessions.withColumn("session_end_ts", F.expr("session_end_ts + interval 1 day")))
     whole, fine = Settings(order_bucket_seconds=10**9), Settings(rows_per_split=4)
-    for run in (lambda cfg: stitch_sessions(t.sessions, cfg), lambda cfg: attempts_before_drop(t.attempts, churners, cfg)):
+    for run in (lambda cfg: stitch_sessions(t.sessions, cfg), lambda cfg: attempts_before_drop(t.attempts, churners, cfg), lambda cfg: concurrent_play_audit(overlapping, cfg)):
         a, b = run(whole), run(fine)
         assert a.count() > 0 and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
