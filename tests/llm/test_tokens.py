@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 import zlib
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from retentionkit.llm import packing, token_files, wordbytes
+from retentionkit.llm import packing, token_files, tokens, wordbytes
 from retentionkit.llm.tokens import WordIds, read_tokenizer
 from tests.llm.helpers import SCHEMA, made_up_docs
 
@@ -96,3 +97,17 @@ def test_token_files_round_trip(spark, tokenizer_json, tmp_path, monkeypatch):
     assert sorted(str((i, len(e), zlib.crc32(e.tobytes()))) for i, e in rows) == sorted(str((r.doc_id, r.n_tokens, r.ids_crc32)) for r in got)
     token_files.write_token_files(spark.createDataFrame([], SCHEMA), str(tmp_path / "empty"), tokenizer_json)
     assert token_files.read_token_files(spark, str(tmp_path / "empty")).count() == 0
+
+
+def test_waiting_workers_hold_little_memory(tokenizer_json, monkeypatch):
+    released = []
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: released.append(len(seen))))
+    seen, batch = [], pa.RecordBatch.from_pydict({"text": ["one", "two", "three"]})
+    for part in wordbytes.small_batches([batch, batch], most=3):
+        seen += part["text"].to_pylist()
+    assert seen == 2 * ["one", "two", "three"] and released == [6]
+    assert list(wordbytes.small_batches([])) == []
+    monkeypatch.delenv("TOKENIZERS_PARALLELISM", raising=False)
+    tokens.word_ids.cache_clear()
+    tokens.word_ids(tokenizer_json)
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
