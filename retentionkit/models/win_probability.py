@@ -8,7 +8,8 @@ cell counted once as a win (weight = wins) and once as a loss (weight =
 losses).  The job therefore reduces attempts to cells with one grouped
 aggregate (map-side combined) and trains MLlib's logistic regression on a
 table whose size is set by the number of distinct cells, not by the number
-of attempts.
+of attempts.  The cells are checkpointed, as indexing the levels, fitting and
+scoring all read them, and would otherwise each reduce the attempts again.
 
 The account's payer flag is attached after a first reduction to
 (account, level, revives), so a very active account meets the account table
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 from retentionkit.config import DEFAULT, Settings
 from retentionkit.functions.expr import payer_label
 from retentionkit.models.ratings import DEFAULT_RATING, LEVEL, RatingSettings, attempt_outcomes
+from retentionkit.spark import ensure_checkpoint_dir
 
 CELL = [*LEVEL, "user_type", "revives", "revive_unknown"]
 
@@ -55,8 +57,9 @@ def win_cells(
     ``split`` is an optional column expression over the attempt row (for
     example a hash of ``attempt_id``) kept as an extra ``split`` key, for
     held-out evaluation.  Accounts missing from ``accounts`` count as free
-    players, as do accounts with an unknown flag.
+    players, as do accounts with an unknown flag.  The result is checkpointed.
     """
+    ensure_checkpoint_dir(attempts.sparkSession)
     result = F.upper(F.trim(F.col("attempt_result")))
     known = result.isin(cfg.win_result.upper(), *[r.upper() for r in rs.loss_results])
     rows = attempts.where(known).select(
@@ -74,7 +77,7 @@ def win_cells(
     labelled = per_account.join(segments, "account_id", "left").withColumn(
         "user_type", F.coalesce(F.col("user_type"), F.lit("f2p"))
     )
-    return labelled.groupBy(*CELL, "split").agg(F.sum("tries").alias("tries"), F.sum("wins").alias("wins"))
+    return labelled.groupBy(*CELL, "split").agg(F.sum("tries").alias("tries"), F.sum("wins").alias("wins")).checkpoint()
 
 
 def weighted_rows(cells: DataFrame) -> DataFrame:

@@ -160,6 +160,14 @@ def test_win_model_on_cells_equals_model_on_attempts(spark):
     assert np.allclose(on_cells.coefficients.toArray(), on_rows.coefficients.toArray(), atol=1e-3)
 
 
+def test_win_model_reduces_attempts_once(spark, tmp_path):
+    _attempts(spark).write.parquet(str(tmp_path / "attempts"))
+    attempts = spark.read.parquet(str(tmp_path / "attempts"))
+    assert attempts.inputFiles()
+    # Whoever reads the cells again must not read the attempts again.
+    assert not wp.win_cells(attempts, _accounts(spark)).inputFiles()
+
+
 def test_win_model_covers_every_level_and_beats_base_rate(spark, data_root):
     t = load_game_tables(spark, os.path.join(data_root, "sf0.01"))
     model_loss, base_loss = wp.held_out_log_loss(t.attempts, t.accounts)
