@@ -10,30 +10,33 @@ the optimum unique.
 The fit runs on sufficient statistics.  Attempts are first reduced to one
 cell per (account, level) holding tries and wins, which is map-side
 combined, so an account with millions of tries becomes at most one row per
-level.  The cells are hash-partitioned by account once and checkpointed.
-Each iteration then takes one Newton step for every account (a grouped
+level.  The cells are stored once in buckets of accounts, which Spark's joins
+and aggregates by account read in place.  Each iteration then takes one Newton step for every account (a grouped
 aggregate over the cells, which stay in place; only one score per account
 moves to meet them) and one
 for every level (a grouped aggregate whose shuffle moves one partial sum per
 level and partition).  The small level table is broadcast only after its row
-count is checked.  The cells are checkpointed once, and the scores of every
-step are written as Parquet to the shared work folder, so losing an
-executor recomputes one step, not the whole history.
+count is checked.  The cells and the scores of every step are written as
+Parquet to the shared work folder, so losing an executor recomputes one step,
+not the whole history.
 """
 
 from __future__ import annotations
 
 import logging
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentionkit.config import DEFAULT, Settings
-from retentionkit.spark import ensure_checkpoint_dir, job_dir
+from retentionkit.spark import job_dir
 
 LEVEL = ["chapter_id", "level_id"]
+ATTEMPTS_PER_TASK = 500_000
+"""Attempts that one task joins to their client builds. They fit into its memory, however many there are in all."""
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +70,7 @@ DRIFT_RATING = RatingSettings(difficulty_l2=1.0, iterations=200)
 
 @dataclass(frozen=True)
 class RatingFit:
-    """Fitted scores: one row per level and one per account, the checkpointed cells, the steps taken,
+    """Fitted scores: one row per level and one per account, the stored cells, the steps taken,
     and whether the last step moved no score by more than the tolerance."""
 
     levels: DataFrame
@@ -103,6 +106,24 @@ def outcome_cells(outcomes: DataFrame, partitions: int, item: list[str] = LEVEL)
     return cells.repartition(partitions, "account_id")
 
 
+def _in_buckets(cells: DataFrame, path: str) -> DataFrame:
+    """``cells`` written under ``path`` in buckets of accounts.
+
+    Spark knows where the rows of an account are, so joins and aggregates by
+    account do not move them.  It forgets that for a checkpoint and for plain
+    Parquet files.  Only a table can have buckets; its name is needed just to read it.
+    """
+    spark = cells.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = "spark_catalog.default.rating_cells_" + uuid.uuid4().hex
+    try:
+        cells.repartition(buckets, "account_id").write.bucketBy(buckets, "account_id").saveAsTable(name, format="parquet", path=path)
+        return spark.table(name)
+    finally:
+        # The table is external: its files stay.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def _step(grad: Column, hess: Column, value: Column, l2: float, max_step: float) -> Column:
     raw = (grad - F.lit(l2) * value) / (hess + F.lit(l2))
     return F.least(F.greatest(raw, F.lit(-max_step)), F.lit(max_step))
@@ -114,7 +135,7 @@ def fit_ratings(
     """Fit skills and difficulties by alternating Newton steps over ``cells``.
 
     ``cells`` holds ``account_id``, the columns of ``item`` (what is rated: a
-    level, or a level in one client build), ``tries`` and ``wins``, hash-partitioned by ``account_id`` (see :func:`outcome_cells`).
+    level, or a level in one client build), ``tries`` and ``wins`` (see :func:`outcome_cells`).
     The scores of each step are written as Parquet under ``run_dir`` (a fresh
     folder under the session's work folder by default), alternating between
     two folders so only the last two generations are kept.  Returns levels
@@ -122,9 +143,8 @@ def fit_ratings(
     ``skill_se`` (posterior standard errors).
     """
     spark = cells.sparkSession
-    ensure_checkpoint_dir(spark)
     run_dir = run_dir or job_dir(spark, "ratings", fresh=True)
-    cells = cells.checkpoint()
+    cells = _in_buckets(cells, os.path.join(run_dir, "cells"))
 
     def save(df: DataFrame, name: str, step: int) -> DataFrame:
         path = os.path.join(run_dir, f"{name}-{step % 2}")
@@ -218,7 +238,7 @@ def _start(score: str, prefix: str) -> list[Column]:
 def rate_levels_and_accounts(
     attempts: DataFrame, cfg: Settings = DEFAULT, rs: RatingSettings = DEFAULT_RATING
 ) -> tuple[RatingFit, DataFrame]:
-    """Fit ratings from curated attempts; also returns the (checkpointed) cells."""
+    """Fit ratings from curated attempts; also returns the (stored) cells."""
     partitions = int(attempts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fit = fit_ratings(outcome_cells(attempt_outcomes(attempts, cfg, rs), partitions), rs)
     return fit, fit.cells
@@ -269,8 +289,13 @@ def level_difficulty_drift(
     item = [*LEVEL, "client_build"]
     builds = attempt_sessions.join(session_clients.where(F.col("client_build").isNotNull()), "session_id").select("attempt_id", "client_build")
     won = F.coalesce(F.col("attempt_result") == F.lit(cfg.win_result), F.lit(False)).cast("long")
-    outcomes = attempts.select("attempt_id", "account_id", *LEVEL, won.alias("won")).join(builds, "attempt_id")
     partitions = int(attempts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, -(-attempts.count() // ATTEMPTS_PER_TASK))
+    outcomes = (
+        attempts.select("attempt_id", "account_id", *LEVEL, won.alias("won"))
+        .repartition(tasks, "attempt_id")
+        .join(builds.repartition(tasks, "attempt_id"), "attempt_id")
+    )
     fit = fit_ratings(outcome_cells(outcomes, partitions, item), rs, item=item)
     counts = fit.cells.groupBy(*item).agg(F.sum("tries").alias("attempts"), F.count(F.lit(1)).alias("accounts"))
     rated = counts.join(fit.levels, item).withColumn("difficulty_odds", F.exp("difficulty"))

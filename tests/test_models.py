@@ -106,6 +106,16 @@ def test_ratings_equal_brute_force_fit(spark):
         assert got_diff[lv] == pytest.approx(v, abs=1e-5), lv
 
 
+def test_cells_of_an_account_stay_in_place(spark):
+    fit, cells = ra.rate_levels_and_accounts(_attempts(spark), Settings(), ra.RatingSettings(iterations=1))
+    plan = cells.groupBy("account_id").agg(F.sum("tries"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert cells.count() == ra.outcome_cells(ra.attempt_outcomes(_attempts(spark)), 4).count()
+    assert not [t.name for t in spark.catalog.listTables() if "rating" in t.name]
+    none, _ = ra.rate_levels_and_accounts(_attempts(spark).limit(0), Settings())
+    assert none.converged and none.levels.count() == none.accounts.count() == 0
+
+
 def test_ratings_outcome_rules(spark):
     cells = ra.outcome_cells(ra.attempt_outcomes(_attempts(spark)), 4)
     always = {(r.chapter_id, r.level_id): (r.tries, r.wins) for r in cells.where("account_id = 99").collect()}
