@@ -121,7 +121,12 @@ def gate_attempt_counts(attempts: DataFrame, churners: DataFrame, cfg: Settings
     that level with no date cutoff.  Without a chapter in the settings, the
     one where most churners stop is used.
     """
-    levels = in_chapter(churner_levels(attempts, churners, cfg), cfg).where(F.col("newest").isNotNull())
+    return gates(churner_levels(attempts, churners, cfg), cfg)
+
+
+def gates(levels: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
+    """:func:`gate_attempt_counts` from the result of :func:`churner_levels`."""
+    levels = in_chapter(levels, cfg).where(F.col("newest").isNotNull())
     gate = levels.groupBy("account_id").agg(F.max(F.struct("newest", "chapter_id", "level_id", "attempts_ever")).alias("g"))
     return gate.select(
         "account_id",

@@ -3,7 +3,8 @@
 ``run_query_catalog`` first writes the curated session and attempt tables
 (once per version of the input), so every analysis reads compact, de-duplicated
 Parquet instead of re-deriving current versions; that also cuts the lineage,
-so losing an executor never recomputes the raw de-duplication.  Each result
+so losing an executor never recomputes the raw de-duplication.  The attempts
+of churners, which four analyses need, are summed up once a run.  Each result
 is written to a folder named for its key, analysis, settings and input files,
 so a changed input or setting never finds an old result.  A folder whose write
 completed (Spark's ``_SUCCESS`` marker) is skipped on restart, and an
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Iterable
 from functools import reduce
 from urllib.parse import quote
@@ -70,7 +72,8 @@ def run_query_catalog(
     the written results, so they describe exactly what was stored.
     """
     entries = dict(catalog)
-    tables = CuratedTables(spark, tables_dir, os.path.join(out_dir, "_curated"))
+    curated = CuratedTables(spark, tables_dir, os.path.join(out_dir, "_curated"))
+    tables = an.KeptLevels(curated, os.path.join(out_dir, "_kept", "run-" + uuid.uuid4().hex[:12]))
     paths = {key: result_path(spark, tables_dir, out_dir, key, analysis, cfg) for key, analysis in entries.items()}
     cfg = an.chapter_from_bottleneck(tables, cfg)
     counts = []

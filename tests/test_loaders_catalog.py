@@ -7,10 +7,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from retentionkit.plans import analyses as an
 from retentionkit.plans import catalog
 from retentionkit.sources import loaders
 from retentionkit.sources.schema import SchemaMismatch
-from retentionkit.sources.tables import scan_table
+from retentionkit.sources.tables import load_game_tables, scan_table
 from retentionkit.sources.upsert import SessionTable, upsert_by_ingest_date
 from tests import golden
 
@@ -96,6 +97,16 @@ def test_catalog_writes_resumes_and_keeps_the_later_key(spark, tmp_path, data_ro
     assert os.path.getmtime(os.path.join(folder("query_q2"), "_SUCCESS")) == before
 
 
+def test_analyses_of_one_run_share_the_levels_of_churners(spark, tmp_path, data_root):
+    tables = load_game_tables(spark, os.path.join(data_root, "sf0.001"))
+    kept = an.KeptLevels(tables, str(tmp_path))
+    for name in ("drop_off_by_chapter", "level_win_rates", "gate_attempt_distribution", "revive_usage_by_payer"):
+        shared = an.ANALYSES[name](kept, catalog.DEFAULT)
+        assert shared.collect() == an.ANALYSES[name](tables, catalog.DEFAULT).collect(), name
+        assert all("churner-levels-0" in file for file in shared.inputFiles())
+    assert os.listdir(tmp_path) == ["churner-levels-0"]
+
+
 def test_catalog_notices_changed_input_settings_and_analysis(spark, tmp_path, data_root):
     import shutil
     from dataclasses import replace
